@@ -68,7 +68,7 @@ def white_score(outcome: Column) -> Column:
 
 def pgn_date(text: Column) -> Column:
     """A `YYYY.MM.DD` tag naming a real calendar day, as a date; else NULL."""
-    return F.when(text.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy.MM.dd")))
+    return F.when(text.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$"), F.try_to_date(text, "yyyy.MM.dd"))
 
 
 def pgn_time_seconds(text: Column) -> Column:

@@ -35,7 +35,7 @@ def percent(n: Column, total: Column) -> Column:
 
 def format_ratio(x: Column) -> Column:
     """Print a ratio with at most 4 decimals (half-even) and no trailing zeros."""
-    return F.format_number(x, RATIO_TEXT_PATTERN)
+    return F.call_function("format_number", x, F.lit(RATIO_TEXT_PATTERN))
 
 
 def format_percent(x: Column) -> Column:
