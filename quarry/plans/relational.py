@@ -445,3 +445,23 @@ SELECT r_name, count(*) AS suppliers, CAST(sum(CAST(round(s_acctbal * 100) AS BI
 FROM supplier JOIN nation ON s_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey
 GROUP BY r_name
 """
+
+
+# --------------------------------------------------------------------------
+# Text export
+
+
+def export_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """heap_a dumped as space-separated text lines (NULL as ``NULL``), read back."""
+    from quarry.session import fresh_dir
+    from quarry.sources.export import row_lines, write_lines
+
+    path = write_lines(row_lines(load_table(spark, folder, "heap_a")), fresh_dir(spark, "export_rows"))
+    return spark.read.text(path)
+
+
+EXPORT_ROWS_SQL = """
+SELECT concat_ws(' ', coalesce(CAST(c0 AS VARCHAR), 'NULL'), coalesce(CAST(c1 AS VARCHAR), 'NULL'),
+                 coalesce(CAST(c2 AS VARCHAR), 'NULL'), coalesce(CAST(c3 AS VARCHAR), 'NULL')) AS value
+FROM heap_a
+"""
