@@ -283,11 +283,12 @@ def result_features(games: DataFrame) -> DataFrame:
     ).where(F.col("label").isNotNull() & F.col("elo_gap").isNotNull() & F.col("year").isNotNull())
 
 
-def fit_result_model(train: DataFrame, model_path: str | None = None):
-    """Logistic model of White's score. A draw is a soft label: each game is
-    a positive row weighted by the score and a negative row weighted by the
-    rest, so the fit minimizes cross-entropy against the expected score."""
-    from pyspark.ml import Pipeline
+def fit_result_model(train: DataFrame, model_path: str):
+    """Logistic model of White's score, stored at ``model_path`` and returned
+    as loaded from there. A draw is a soft label: each game is a positive row
+    weighted by the score and a negative row weighted by the rest, so the fit
+    minimizes cross-entropy against the expected score."""
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
@@ -300,21 +301,24 @@ def fit_result_model(train: DataFrame, model_path: str | None = None):
             LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", regParam=1e-4, maxIter=50),
         ]
     )
-    model = pipe.fit(rows)
-    if model_path:
-        model.write().overwrite().save(model_path)
-    return model
+    pipe.fit(rows).write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score_games(model, games: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
-
-    return model.transform(games).select(
-        "file_name", "line_no", vector_to_array("probability")[1].alias("p_white")
-    )
-
-
-def result_model(games: DataFrame, train_year: int = 2015, test_year: int = 2016, model_path: str | None = None) -> DataFrame:
+    """file_name, line_no, p_white for every game with features, from a
+    stored model. The logistic function is written as a column expression
+    over the model's coefficients, so scoring stays in generated JVM code."""
+    assembler, lr = model.stages[0], model.stages[-1]
+    z = F.lit(float(lr.intercept))
+    for name, w in zip(assembler.getInputCols(), lr.coefficients.toArray()):
+        z = z + F.lit(float(w)) * F.col(name)
+    return games.select("file_name", "line_no", (F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).alias("p_white"))
+
+
+def result_model(games: DataFrame, model_path: str, train_year: int = 2015, test_year: int = 2016) -> DataFrame:
+    """Train on the games of ``train_year``, keep the model at ``model_path``
+    and score the games of ``test_year`` with it."""
     feats = result_features(games)
     model = fit_result_model(feats.where(F.col("year") == train_year), model_path)
     return score_games(model, feats.where(F.col("year") == test_year))
@@ -323,4 +327,4 @@ def result_model(games: DataFrame, train_year: int = 2015, test_year: int = 2016
 def result_model_job(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.session import fresh_dir
 
-    return result_model(games_table(spark, folder), model_path=fresh_dir(spark, "result_model"))
+    return result_model(games_table(spark, folder), fresh_dir(spark, "result_model"))
