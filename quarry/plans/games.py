@@ -269,18 +269,22 @@ def record_texts(lines: DataFrame, games: DataFrame | None = None) -> DataFrame:
 
 def duplicate_games(lines: DataFrame) -> DataFrame:
     """Game numbers carried by two or more games: copies, files, and whether
-    all copies' record texts are equal."""
+    all copies' record texts are equal.
+
+    Only the duplicated games' texts are rebuilt, and each text is reduced to
+    its SHA-256 digest before the shuffle by game number, so the comparison
+    moves 32 bytes per copy instead of the whole record."""
     games = parse_games(lines).where(F.col("game_no").isNotNull()).select("file_name", "line_no", "game_no")
     dup_nos = games.groupBy("game_no").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("game_no")
     dups = games.join(dup_nos, "game_no", "left_semi")
-    texts = record_texts(lines, dups)
+    digests = record_texts(lines, dups).select(*GAME_KEY, F.unhex(F.sha2(F.col("text"), 256)).alias("digest"))
     return (
-        dups.join(texts, GAME_KEY)
+        dups.join(digests, GAME_KEY)
         .groupBy("game_no")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("file_name").alias("files"),
-            (F.min("text") == F.max("text")).alias("identical"),
+            (F.min("digest") == F.max("digest")).alias("identical"),
         )
     )
 
