@@ -13,11 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from quarry.session import fresh_dir
 
 
+def _observed(df: DataFrame, label: str, metrics: dict[str, Column] | None):
+    if not metrics:
+        return df, None
+    obs = Observation(label)
+    return df.observe(obs, *[expr.alias(name) for name, expr in metrics.items()]), obs
+
+
 def materialize(
     df: DataFrame, label: str, metrics: dict[str, Column] | None = None, partition_by: Sequence[str] = ()
 ) -> tuple[DataFrame, dict]:
@@ -30,11 +37,33 @@ def materialize(
     """
     spark = df.sparkSession
     path = fresh_dir(spark, label)
-    values: dict = {}
-    if metrics:
-        obs = Observation(label)
-        df = df.observe(obs, *[expr.alias(name) for name, expr in metrics.items()])
+    df, obs = _observed(df, label, metrics)
     df.write.partitionBy(*partition_by).parquet(path)
-    if metrics:
-        values = dict(obs.get)
-    return spark.read.parquet(path), values
+    return spark.read.parquet(path), (dict(obs.get) if obs else {})
+
+
+def materialize_bucketed(
+    df: DataFrame, label: str, column: str, buckets: int, metrics: dict[str, Column] | None = None
+) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, but stored as a bucketed table: rows hashed
+    on ``column`` into ``buckets`` files sorted by it.
+
+    Two tables bucketed the same way on their join keys join without a
+    shuffle, so an iterative job can keep a large static relation (graph
+    edges, pairs) in place and only rewrite the per-round state beside it.
+    The table lives in the session catalog under a unique name; its files
+    are in the shared folder.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    name = "quarry_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    df, obs = _observed(df, label, metrics)
+    # One task per bucket, so each bucket is a single file.
+    df = df.repartition(buckets, column)
+    df.write.bucketBy(buckets, column).sortBy(column).option("path", path).saveAsTable(name)
+    return spark.table(name), (dict(obs.get) if obs else {})
+
+
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count for iterative state: the session's shuffle partitions."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

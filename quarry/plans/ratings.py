@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.pgn import classify_result, pgn_date, pgn_time_seconds, tag_int, white_score
-from quarry.operators.iteration import materialize
+from quarry.operators.iteration import default_buckets, materialize, materialize_bucketed
 from quarry.plans.games import games_table
 
 
@@ -50,22 +50,33 @@ def beat_edges(played: DataFrame) -> DataFrame:
     return e.groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
-def pagerank(played: DataFrame, rounds: int = 30, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    played: DataFrame,
+    rounds: int = 30,
+    damping: float = 0.85,
+    buckets: int | None = None,
+    bucket_min_players: int = 1_000_000,
+) -> DataFrame:
     """PageRank of every player; rank mass of players without out-edges is
     spread evenly. Returns player, rank (ranks sum to 1).
 
-    Links (with each source's share of its out-weight) are written once. Each
-    round is one job: the links meet the state (player, has_out, rank) on the
-    source, contributions are summed per destination (partial aggregation
-    before the shuffle), and the new state is written while an observation
-    sums the dangling mass the next round needs.
+    Each round is one job: the links (each source's share of its out-weight,
+    written once) meet the state (player, has_out, rank) on the source,
+    contributions are summed per destination (partially before the shuffle),
+    and the new state is written while an observation gathers the dangling
+    mass the next round needs.
+
+    With few players, adaptive execution broadcasts the state and the links
+    stay in place. Beyond ``bucket_min_players`` the state is too big to
+    broadcast, so links are stored bucketed by source and every round's state
+    bucketed by player into the same ``buckets``: the per-round join then
+    moves no link rows either.
     """
-    played = played.select("white", "black", "outcome")
+    spark = played.sparkSession
+    # The games are parsed once; links and nodes both read the stored pairs.
+    played, _ = materialize(played.select("white", "black", "outcome"), "pagerank-games")
     edges = beat_edges(played)
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    links, _ = materialize(
-        edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("frac")), "pagerank-links"
-    )
     nodes = played.select(F.explode(F.array("white", "black")).alias("player")).distinct()
     flagged = nodes.join(out.select(F.col("src").alias("player"), F.lit(True).alias("has_out")), "player", "left")
     state, m = materialize(
@@ -76,6 +87,21 @@ def pagerank(played: DataFrame, rounds: int = 30, damping: float = 0.85) -> Data
     n = m["n"]
     if not n:
         return state.select("player", F.lit(0.0).alias("rank"))
+    if n > bucket_min_players:
+        b = buckets or default_buckets(spark)
+
+        def store(df: DataFrame, label: str, key: str, metrics=None):
+            return materialize_bucketed(df, label, key, b, metrics)
+
+        state, _ = store(state, "pagerank-state", "player")
+    else:
+
+        def store(df: DataFrame, label: str, key: str, metrics=None):
+            return materialize(df, label, metrics)
+
+    links, _ = store(
+        edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("frac")), "pagerank-links", "src"
+    )
     base = (1.0 - damping) / n
     state = state.withColumn("rank", F.lit(1.0 / n))
     dangling_mass = m["dangling"] / n
@@ -91,8 +117,11 @@ def pagerank(played: DataFrame, rounds: int = 30, damping: float = 0.85) -> Data
             "has_out",
             (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
         )
-        state, m = materialize(
-            new, "pagerank-state", {"dangling": F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))}
+        state, m = store(
+            new,
+            "pagerank-state",
+            "player",
+            {"dangling": F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))},
         )
         dangling_mass = m["dangling"]
     return state.select("player", "rank")
@@ -129,6 +158,8 @@ def strength_fit(played: DataFrame, rounds: int = 30, prior_games: float = 1.0)
             )
         )
     )
+    # The games are parsed once; pair counts and player totals both read the stored sides.
+    sides, _ = materialize(sides, "strength-sides")
     pairs, _ = materialize(sides.groupBy("i", "j").agg(F.count(F.lit(1)).alias("n")), "strength-pairs")
     players, _ = materialize(
         sides.groupBy("i")

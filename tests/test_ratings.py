@@ -117,9 +117,11 @@ def made_up(spark):
     return spark.createDataFrame(rows, GAME_SCHEMA)
 
 
-def test_pagerank_made_up(made_up):
+@pytest.mark.parametrize("bucket_min_players", [0, 1_000_000])
+def test_pagerank_made_up(made_up, bucket_min_players):
     want = brute_pagerank([(w, b, r) for _, _, w, b, r, _, _ in _made_up_games()])
-    got = {r["player"]: r["rank"] for r in ratings.pagerank(ratings.played_games(made_up)).collect()}
+    ranked = ratings.pagerank(ratings.played_games(made_up), buckets=3, bucket_min_players=bucket_min_players)
+    got = {r["player"]: r["rank"] for r in ranked.collect()}
     assert set(got) == set(want)
     for p in want:
         assert got[p] == pytest.approx(want[p], abs=1e-12)
