@@ -29,6 +29,7 @@ from quarry.functions.ratios import format_percent, format_ratio, percent, share
 from quarry.functions.text import strip_cr
 from quarry.operators.ordering import top_k
 from quarry.operators.sequence import assign_record_start
+from quarry.operators.shares import share_within_group
 from quarry.sources.tables import load_table
 
 GAME_KEY = ["file_name", "line_no"]
@@ -345,6 +346,17 @@ def eco_outcomes(games: DataFrame) -> DataFrame:
     )
 
 
+def opening_popularity(games: DataFrame) -> DataFrame:
+    """Games per opening code per calendar month of play, with each code's
+    share of its month (float32 digits). Games without a valid date are left
+    out; a missing ECO tag is its own group. The month totals are aggregated
+    apart and joined back, so one busy month never gathers in one task."""
+    dated = games.select(game_month(games).alias("month"), _tag(F.col("tags"), "ECO").alias("eco")).where(
+        F.col("month").isNotNull()
+    )
+    return share_within_group(dated, ["month"], ["eco"], n="games")
+
+
 def elo_gap_results(games: DataFrame) -> DataFrame:
     we = tag_int(_tag(F.col("tags"), "WhiteElo"))
     be = tag_int(_tag(F.col("tags"), "BlackElo"))
@@ -546,6 +558,10 @@ def eco_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
     return eco_outcomes(games_table(spark, folder))
 
 
+def opening_popularity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return opening_popularity(games_table(spark, folder))
+
+
 def elo_gap_results_job(spark: SparkSession, folder: str) -> DataFrame:
     return elo_gap_results(games_table(spark, folder))
 
@@ -771,6 +787,13 @@ SELECT eco, games, {_F32.format(n="white_wins", t="games")} AS white_share,
 FROM c
 """
 
+OPENING_POPULARITY_SQL = f"""
+WITH {GAMES_SQL},
+c AS (SELECT strftime(day, '%Y-%m') AS month, eco, count(*) AS games FROM games WHERE day IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT month, sum(games) AS total FROM c GROUP BY month)
+SELECT c.month, eco, games, {_F32.format(n="games", t="total")} AS share FROM c JOIN t USING (month)
+"""
+
 ELO_GAP_RESULTS_SQL = f"""
 WITH {GAMES_SQL}
 SELECT CAST(floor((welo - belo) / 100) * 100 AS INTEGER) AS band, count(*) AS games,
