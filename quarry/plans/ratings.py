@@ -135,7 +135,13 @@ def player_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
 # Bradley-Terry strength fit
 
 
-def strength_fit(played: DataFrame, rounds: int = 30, prior_games: float = 1.0) -> DataFrame:
+def strength_fit(
+    played: DataFrame,
+    rounds: int = 30,
+    prior_games: float = 1.0,
+    buckets: int | None = None,
+    bucket_min_players: int = 1_000_000,
+) -> DataFrame:
     """Paired-comparison (Bradley-Terry) strengths by minorize-maximize updates.
 
     theta_i <- S_i / sum_j n_ij / (theta_i + theta_j), where S_i is i's score
@@ -146,9 +152,14 @@ def strength_fit(played: DataFrame, rounds: int = 30, prior_games: float = 1.0)
     x 400, an Elo-like scale where the anchor is 0).
 
     Games are reduced once to per-pair counts and per-player totals; each
-    round is then one job over the pairs (two joins with the strengths and a
-    sum per player) that writes the new strengths.
+    round is then one job that writes the new strengths. The pairs meet the
+    opponent's strength first (on j) and then their own (on i), so the join
+    on i, the sum per player and the update all share one partitioning.
+    Beyond ``bucket_min_players`` (too many strengths to broadcast) pairs are
+    stored bucketed by j and strengths by player, so the join on j moves no
+    pair rows: one shuffle of the pairs per round.
     """
+    spark = played.sparkSession
     counted = played.where(F.col("outcome").isNotNull()).withColumn("s", white_score(F.col("outcome")))
     sides = counted.select(
         F.inline(
@@ -160,21 +171,35 @@ def strength_fit(played: DataFrame, rounds: int = 30, prior_games: float = 1.0)
     )
     # The games are parsed once; pair counts and player totals both read the stored sides.
     sides, _ = materialize(sides, "strength-sides")
-    pairs, _ = materialize(sides.groupBy("i", "j").agg(F.count(F.lit(1)).alias("n")), "strength-pairs")
-    players, _ = materialize(
+    players, m = materialize(
         sides.groupBy("i")
         .agg(F.count(F.lit(1)).alias("games"), F.sum("s").alias("score"))
         .select(F.col("i").alias("player"), "games", "score"),
         "strength-players",
+        {"n": F.count(F.lit(1))},
     )
+    pair_counts = sides.groupBy("i", "j").agg(F.count(F.lit(1)).alias("n"))
+    if m["n"] > bucket_min_players:
+        b = buckets or default_buckets(spark)
+        pairs, _ = materialize_bucketed(pair_counts, "strength-pairs", "j", b)
+
+        def store(df: DataFrame):
+            return materialize_bucketed(df, "strength-theta", "player", b)[0]
+
+    else:
+        pairs, _ = materialize(pair_counts, "strength-pairs")
+
+        def store(df: DataFrame):
+            return materialize(df, "strength-theta")[0]
+
     half = prior_games / 2.0
     theta = players.select("player", "score", F.lit(1.0).alias("theta"))
     for _ in range(rounds):
-        ti = theta.select(F.col("player").alias("i"), F.col("theta").alias("ti"))
         tj = theta.select(F.col("player").alias("j"), F.col("theta").alias("tj"))
+        ti = theta.select(F.col("player").alias("i"), F.col("theta").alias("ti"))
         denom = (
-            pairs.join(ti, "i")
-            .join(tj, "j")
+            pairs.join(tj, "j")
+            .join(ti, "i")
             .groupBy(F.col("i").alias("player"))
             .agg(F.sum(F.col("n") / (F.col("ti") + F.col("tj"))).alias("d"))
         )
@@ -186,7 +211,7 @@ def strength_fit(played: DataFrame, rounds: int = 30, prior_games: float = 1.0)
                 / (F.coalesce(F.col("d"), F.lit(0.0)) + F.lit(prior_games) / (F.col("theta") + F.lit(1.0)))
             ).alias("theta"),
         )
-        theta, _ = materialize(new, "strength-theta")
+        theta = store(new)
     return players.join(theta.select("player", "theta"), "player").select(
         "player", "games", "score", (F.log10("theta") * F.lit(400.0)).alias("strength")
     )

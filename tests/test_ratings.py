@@ -159,10 +159,36 @@ def test_rating_replay_small_archive_in_slices(spark):
         assert got[p][1] == pytest.approx(rating, abs=1e-9)
 
 
-def test_strength_fit_orders_records(made_up, spark):
+def brute_strength(rows, rounds=30, prior=1.0):
+    pairs, score, games = {}, {}, {}
+    for w, b, r in rows:
+        s = {"White": 1.0, "Draw": 0.5, "Black": 0.0}.get(_outcome(r))
+        if s is None or w is None or b is None or w == b:
+            continue
+        for i, j, x in ((w, b, s), (b, w, 1.0 - s)):
+            pairs[(i, j)] = pairs.get((i, j), 0) + 1
+            score[i] = score.get(i, 0.0) + x
+            games[i] = games.get(i, 0) + 1
+    theta = {p: 1.0 for p in score}
+    for _ in range(rounds):
+        d = {p: 0.0 for p in theta}
+        for (i, j), n in pairs.items():
+            d[i] += n / (theta[i] + theta[j])
+        theta = {p: (score[p] + prior / 2) / (d[p] + prior / (theta[p] + 1.0)) for p in theta}
+    return {p: (games[p], score[p], 400 * math.log10(theta[p])) for p in theta}
+
+
+@pytest.mark.parametrize("bucket_min_players", [0, 1_000_000])
+def test_strength_fit_orders_records(made_up, spark, bucket_min_players):
     rows = [("x", "y", "1-0"), ("x", "z", "1-0"), ("y", "z", "1-0"), ("y", "x", "0-1"), ("z", "w", "1/2-1/2"), ("w", "z", "1/2-1/2")]
     df = spark.createDataFrame([("f", i, w, b, r, {}) for i, (w, b, r) in enumerate(rows)], GAME_SCHEMA)
-    got = {r["player"]: r for r in ratings.strength_fit(ratings.played_games(df)).collect()}
+    fit = ratings.strength_fit(ratings.played_games(df), buckets=3, bucket_min_players=bucket_min_players)
+    got = {r["player"]: r for r in fit.collect()}
+    want = brute_strength(rows)
+    assert set(got) == set(want)
+    for p, (n, score, strength) in want.items():
+        assert (got[p]["games"], got[p]["score"]) == (n, score)
+        assert got[p]["strength"] == pytest.approx(strength, abs=1e-9)
     assert got["x"]["games"] == 3 and got["x"]["score"] == 3.0
     assert got["z"]["games"] == 4 and got["z"]["score"] == 1.0
     assert got["x"]["strength"] > got["y"]["strength"] > got["z"]["strength"]
