@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.pgn import classify_result, pgn_date, pgn_time_seconds, tag_int, white_score
 from quarry.operators.iteration import default_buckets, materialize, materialize_bucketed
 from quarry.plans.games import games_table
+from quarry.session import fresh_dir
 
 
 def _tag(name: str) -> Column:
@@ -249,11 +250,17 @@ def replay_games(games: DataFrame) -> DataFrame:
 
 
 def _replay_slice(start: float, k: float):
+    """Replay one time slice. Returns each touched player's count and rating
+    after the slice (``month`` NULL) and, per (player, month of play), the
+    count and rating after the player's last game of that month in the slice."""
+
     def replay(games: pd.DataFrame, ratings: pd.DataFrame) -> pd.DataFrame:
         games = games.sort_values(REPLAY_ORDER, kind="stable")
         rating = dict(zip(ratings["player"], ratings["rating"]))
         played = dict(zip(ratings["player"], ratings["games"]))
-        for w, b, s in zip(games["white"], games["black"], games["s"]):
+        monthly: dict[tuple[str, str], tuple[int, float]] = {}
+        months = [str(d)[:7] for d in games["day"]]
+        for w, b, s, month in zip(games["white"], games["black"], games["s"], months):
             rw = rating.get(w, start)
             rb = rating.get(b, start)
             ew = 1.0 / (1.0 + 10.0 ** ((rb - rw) / 400.0))
@@ -262,23 +269,34 @@ def _replay_slice(start: float, k: float):
             rating[b] = rb - delta
             played[w] = played.get(w, 0) + 1
             played[b] = played.get(b, 0) + 1
+            monthly[(w, month)] = (played[w], rating[w])
+            monthly[(b, month)] = (played[b], rating[b])
         touched = sorted(set(games["white"]) | set(games["black"]))
+        keys = [(p, None) for p in touched] + sorted(monthly)
+        values = [(played[p], rating[p]) for p in touched] + [monthly[key] for key in sorted(monthly)]
         return pd.DataFrame(
             {
-                "player": pd.Series(touched, dtype=object),
-                "games": pd.Series([played[p] for p in touched], dtype="int64"),
-                "rating": pd.Series([rating[p] for p in touched], dtype="float64"),
+                "player": pd.Series([key[0] for key in keys], dtype=object),
+                "month": pd.Series([key[1] for key in keys], dtype=object),
+                "games": pd.Series([v[0] for v in values], dtype="int64"),
+                "rating": pd.Series([v[1] for v in values], dtype="float64"),
             }
         )
 
     return replay
 
 
-def rating_replay(
+SLICE_SCHEMA = "player string, month string, games bigint, rating double"
+
+
+def replay_ratings(
     games: DataFrame, slice_games: int = 2_000_000, start: float = REPLAY_START, k: float = REPLAY_K
-) -> DataFrame:
-    """Each player's game count and rating after replaying every game in
-    (date, time, file, line) order. Returns player, games, rating.
+) -> tuple[DataFrame, DataFrame]:
+    """Replay every game in (date, time, file, line) order.
+
+    Returns (ratings, history): ratings has player, games, rating after each
+    player's last game; history has player, month, games, rating at the end
+    of every month in which the player played.
 
     Every update depends on all earlier games of both players, so the replay
     is sequential in time. The games are range-partitioned on the ordering
@@ -286,8 +304,9 @@ def rating_replay(
     other, and each slice is replayed in one task together with the current
     ratings of just the players it contains (joined from the ratings table).
     No task ever holds more than one slice, however many games there are or
-    however many of them one player has; the ratings table is rewritten to
-    the shared folder after each slice, so a failure costs one slice.
+    however many of them one player has. Each slice's output is written to
+    its own folder (overwritten if the slice is retried) and the ratings
+    table is rewritten after each slice, so a failure costs one slice.
     """
     spark = games.sparkSession
     rated, m = materialize(replay_games(games), "replay-games", {"n": F.count(F.lit(1))})
@@ -297,19 +316,51 @@ def rating_replay(
         "replay-slices",
         partition_by=["slice"],
     )
+    outputs = fresh_dir(spark, "replay-slice-output")
     ratings = spark.createDataFrame([], RATING_SCHEMA)
     replay = _replay_slice(start, k)
     for s in range(slices):
         part = sliced.where(F.col("slice") == s)
         players = part.select(F.explode(F.array("white", "black")).alias("player")).distinct()
         current = ratings.join(players, "player", "left_semi").withColumn("slice", F.lit(s))
-        updated = (
-            part.groupBy("slice").cogroup(current.groupBy("slice")).applyInPandas(replay, RATING_SCHEMA)
-        )
+        path = f"{outputs}/slice={s}"
+        part.groupBy("slice").cogroup(current.groupBy("slice")).applyInPandas(replay, SLICE_SCHEMA).write.mode(
+            "overwrite"
+        ).parquet(path)
+        updated = spark.read.parquet(path).where(F.col("month").isNull()).select("player", "games", "rating")
         ratings, _ = materialize(
             ratings.join(updated, "player", "left_anti").unionByName(updated), "replay-ratings"
         )
-    return ratings
+    # A month that spans two slices has a row in each; the later one has
+    # more games.
+    history = (
+        spark.read.parquet(outputs)
+        .where(F.col("month").isNotNull())
+        .groupBy("player", "month")
+        .agg(F.max("games").alias("games"), F.max_by("rating", "games").alias("rating"))
+    )
+    return ratings, history
+
+
+def rating_replay(
+    games: DataFrame, slice_games: int = 2_000_000, start: float = REPLAY_START, k: float = REPLAY_K
+) -> DataFrame:
+    """Each player's game count and rating after replaying every game in
+    time order (see :func:`replay_ratings`). Returns player, games, rating."""
+    return replay_ratings(games, slice_games, start, k)[0]
+
+
+def rating_history(
+    games: DataFrame, slice_games: int = 2_000_000, start: float = REPLAY_START, k: float = REPLAY_K
+) -> DataFrame:
+    """Each player's game count and rating at the end of every calendar
+    month in which they played, from the same replay. Returns player, month
+    (``YYYY-MM``), games, rating."""
+    return replay_ratings(games, slice_games, start, k)[1]
+
+
+def rating_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_history(games_table(spark, folder))
 
 
 def rating_replay_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,6 +432,4 @@ def result_model(games: DataFrame, model_path: str, train_year: int = 2015, test
 
 
 def result_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    from quarry.session import fresh_dir
-
     return result_model(games_table(spark, folder), fresh_dir(spark, "result_model"))

@@ -78,13 +78,16 @@ def brute_replay(games):
         day, secs, o = ok_date(date), ok_time(time), _outcome(r)
         if day and secs is not None and o and w is not None and b is not None and w != b:
             rows.append((day, secs, f, ln, w, b, {"White": 1.0, "Draw": 0.5, "Black": 0.0}[o]))
-    rating, played = {}, {}
-    for _, _, _, _, w, b, s in sorted(rows):
+    rating, played, monthly = {}, {}, {}
+    for day, _, _, _, w, b, s in sorted(rows):
         rw, rb = rating.get(w, 1500.0), rating.get(b, 1500.0)
         ew = 1.0 / (1.0 + 10.0 ** ((rb - rw) / 400.0))
         rating[w], rating[b] = rw + 32 * (s - ew), rb - 32 * (s - ew)
         played[w], played[b] = played.get(w, 0) + 1, played.get(b, 0) + 1
-    return {p: (played[p], rating[p]) for p in rating}
+        month = day.strftime("%Y-%m")
+        monthly[(w, month)] = (played[w], rating[w])
+        monthly[(b, month)] = (played[b], rating[b])
+    return {p: (played[p], rating[p]) for p in rating}, monthly
 
 
 def _made_up_games():
@@ -136,14 +139,19 @@ def test_pagerank_small_archive(spark):
     assert max(abs(got[p] - want[p]) for p in want) < 1e-12
 
 
+def _assert_same_ratings(got, want):
+    assert set(got) == set(want)
+    for key, (n, rating) in want.items():
+        assert got[key][0] == n
+        assert got[key][1] == pytest.approx(rating, abs=1e-9)
+
+
 @pytest.mark.parametrize("slice_games", [2, 5, 1000])
 def test_rating_replay_made_up(made_up, slice_games):
-    want = brute_replay(_made_up_games())
-    got = {r["player"]: (r["games"], r["rating"]) for r in ratings.rating_replay(made_up, slice_games).collect()}
-    assert set(got) == set(want)
-    for p, (n, rating) in want.items():
-        assert got[p][0] == n
-        assert got[p][1] == pytest.approx(rating, abs=1e-9)
+    want, want_monthly = brute_replay(_made_up_games())
+    final, history = ratings.replay_ratings(made_up, slice_games)
+    _assert_same_ratings({r["player"]: (r["games"], r["rating"]) for r in final.collect()}, want)
+    _assert_same_ratings({(r["player"], r["month"]): (r["games"], r["rating"]) for r in history.collect()}, want_monthly)
 
 
 def test_rating_replay_small_archive_in_slices(spark):
@@ -151,12 +159,10 @@ def test_rating_replay_small_archive_in_slices(spark):
     rows = games.select(
         "file_name", "line_no", "white", "black", "result", F.col("tags")["Date"], F.col("tags")["Time"]
     ).collect()
-    want = brute_replay([tuple(r) for r in rows])
-    got = {r["player"]: (r["games"], r["rating"]) for r in ratings.rating_replay(games, slice_games=40).collect()}
-    assert set(got) == set(want)
-    for p, (n, rating) in want.items():
-        assert got[p][0] == n
-        assert got[p][1] == pytest.approx(rating, abs=1e-9)
+    want, want_monthly = brute_replay([tuple(r) for r in rows])
+    final, history = ratings.replay_ratings(games, slice_games=40)
+    _assert_same_ratings({r["player"]: (r["games"], r["rating"]) for r in final.collect()}, want)
+    _assert_same_ratings({(r["player"], r["month"]): (r["games"], r["rating"]) for r in history.collect()}, want_monthly)
 
 
 def brute_strength(rows, rounds=30, prior=1.0):
