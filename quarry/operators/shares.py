@@ -13,16 +13,17 @@ from quarry.functions.ratios import percent, share
 def share_of_total(df: DataFrame, keys: Sequence[str], n: str = "n") -> DataFrame:
     """Rows per group, with share and percent of all rows (float32 digits).
 
-    The grand total is a one-row aggregate joined back to the (already
-    aggregated) groups, so no window gathers the groups into one task.
+    The grand total is a scalar subquery over the (already aggregated)
+    groups, so no window gathers the groups into one task; adaptive
+    execution reuses the groups' shuffle for it.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(n))
-    total = counts.agg(F.sum(n).alias("_total"))
-    return counts.crossJoin(total).select(
+    total = counts.agg(F.sum(n)).scalar()
+    return counts.select(
         *keys,
         n,
-        share(F.col(n), F.col("_total")).alias("share"),
-        percent(F.col(n), F.col("_total")).alias("percent"),
+        share(F.col(n), total).alias("share"),
+        percent(F.col(n), total).alias("percent"),
     )
 
 

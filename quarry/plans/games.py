@@ -165,10 +165,9 @@ def ply_distribution(games: DataFrame) -> DataFrame:
     """Per ply count: games and percent of games with a valid ply count,
     most frequent first, ties by ply count."""
     counts = games.where(F.col("ply_count").isNotNull()).groupBy("ply_count").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_t"))
+    total = counts.agg(F.sum("n")).scalar()
     return (
-        counts.crossJoin(total)
-        .select("ply_count", "n", percent(F.col("n"), F.col("_t")).alias("percent"))
+        counts.select("ply_count", "n", percent(F.col("n"), total).alias("percent"))
         .orderBy(F.col("n").desc(), F.col("ply_count").asc())
     )
 
@@ -220,7 +219,7 @@ def pgn_rejects(games_with_stats: DataFrame) -> DataFrame:
 def tag_coverage(lines: DataFrame) -> DataFrame:
     """Per tag name: games carrying it, games repeating it, share of all games."""
     entries = game_entries(lines)
-    total = entries.agg(F.count(F.lit(1)).alias("_all"))
+    total = entries.agg(F.count(F.lit(1))).scalar()
     per_game = (
         entries.select("file_name", "line_no", F.explode("entries").alias("e"))
         .groupBy("file_name", "line_no", F.col("e.name").alias("tag"))
@@ -229,9 +228,7 @@ def tag_coverage(lines: DataFrame) -> DataFrame:
     per_tag = per_game.groupBy("tag").agg(
         F.count(F.lit(1)).alias("games"), F.count_if(F.col("_k") > 1).alias("repeated")
     )
-    return per_tag.crossJoin(total).select(
-        "tag", "games", "repeated", (F.col("games") / F.col("_all")).alias("share")
-    )
+    return per_tag.select("tag", "games", "repeated", (F.col("games") / total).alias("share"))
 
 
 def file_profile(lines: DataFrame) -> DataFrame:

@@ -35,9 +35,9 @@ def frequency_order(counts: DataFrame) -> DataFrame:
 
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent words with their share of all tokens."""
-    total = counts.agg(F.sum("n").alias("_t"))
+    total = counts.agg(F.sum("n")).scalar()
     best = top_k(counts, k, [F.col("n").desc(), F.col("word").asc()])
-    return best.crossJoin(total).select("rank", "word", "n", (F.col("n") / F.col("_t")).alias("share"))
+    return best.select("rank", "word", "n", (F.col("n") / total).alias("share"))
 
 
 def words_per_file(lines: DataFrame) -> DataFrame:
@@ -73,10 +73,10 @@ def heavy_hitters(lines: DataFrame, report: float = 0.001, floor: float = 0.0005
     """
     words = lines.select(F.explode(tokens(F.col("value"))).alias("word"))
     candidates = words.stat.freqItems(["word"], support=floor).select(F.explode("word_freqItems").alias("word"))
-    total = words.agg(F.count(F.lit(1)).alias("_t"))
+    total = words.agg(F.count(F.lit(1))).scalar()
     exact = words.join(F.broadcast(candidates), "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n_est"))
     cut = (report + floor) / 2
-    return exact.crossJoin(total).where(F.col("n_est") >= F.col("_t") * F.lit(cut)).select("word", "n_est")
+    return exact.where(F.col("n_est") >= total * F.lit(cut)).select("word", "n_est")
 
 
 # --------------------------------------------------------------------------
