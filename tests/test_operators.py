@@ -26,6 +26,8 @@ def _py_pred(op):
     return {
         "=": lambda a, b: a == b,
         "<": lambda a, b: a < b,
+        "<=": lambda a, b: a <= b,
+        ">": lambda a, b: a > b,
         ">=": lambda a, b: a >= b,
         "like": lambda a, b: b in a,
     }[op]
@@ -157,3 +159,25 @@ def test_tokens_and_bounded_strings(spark):
 )
 def test_format_ratio(spark, x, text):
     assert spark.range(1).select(format_ratio(F.lit(x)).alias("s")).first()["s"] == text
+
+
+@pytest.mark.parametrize("op", ["=", "<", "<=", ">", ">="])
+@pytest.mark.parametrize("buckets", [4, 32])
+def test_range_join_with_a_hot_value(spark, op, buckets):
+    import random
+
+    from quarry.operators.joins import range_join
+
+    rng = random.Random(7)
+
+    def value():
+        r = rng.random()
+        return None if r < 0.05 else 7 if r < 0.4 else rng.randrange(0, 60)
+
+    left_rows = [(i, value()) for i in range(300)]
+    right_rows = [(j, value() if j % 5 else float(rng.randrange(0, 60)) + 0.5) for j in range(400)]
+    left = spark.createDataFrame(left_rows, "li int, lv int")
+    right = spark.createDataFrame([(j, None if v is None else float(v)) for j, v in right_rows], "rj int, rv double")
+    got = Counter(tuple(r) for r in range_join(left, right, "lv", "rv", op, buckets).collect())
+    want = _brute(left_rows, [(j, None if v is None else float(v)) for j, v in right_rows], 1, 1, op)
+    assert got == want
