@@ -1,9 +1,12 @@
-"""Player rankings and result models from the games table.
+"""Player rankings, ratings and result models from the games table.
 
 Iterative jobs (PageRank, strength fit) run each round as DataFrame joins
 and aggregates over per-pair edges and write every round's state to the
 cluster's shared folder (``spark.checkpoint.dir``), which cuts the lineage;
-only scalars (node count, dangling mass) reach the driver.
+only scalars (node count, dangling mass) reach the driver. The Elo replay
+runs in bounded time slices, one after another. The result model is a
+logistic regression on pre-game tags, stored and scored from its stored
+copy.
 """
 
 from __future__ import annotations
@@ -408,7 +411,7 @@ def fit_result_model(train: DataFrame, model_path: str):
             LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", regParam=1e-4, maxIter=50),
         ]
     )
-    pipe.fit(rows).write().overwrite().save(model_path)
+    pipe.fit(rows).write().save(model_path)
     return PipelineModel.load(model_path)
 
 
