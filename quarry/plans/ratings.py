@@ -292,8 +292,18 @@ def _replay_slice(start: float, k: float):
 SLICE_SCHEMA = "player string, month string, games bigint, rating double"
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """Latest row per player: a player's game count grows with every game,
+    so the row with the most games is the most recent."""
+    return rows.groupBy("player").agg(F.max("games").alias("games"), F.max_by("rating", "games").alias("rating"))
+
+
 def replay_ratings(
-    games: DataFrame, slice_games: int = 2_000_000, start: float = REPLAY_START, k: float = REPLAY_K
+    games: DataFrame,
+    slice_games: int = 2_000_000,
+    start: float = REPLAY_START,
+    k: float = REPLAY_K,
+    compact_every: int = 8,
 ) -> tuple[DataFrame, DataFrame]:
     """Replay every game in (date, time, file, line) order.
 
@@ -305,11 +315,15 @@ def replay_ratings(
     is sequential in time. The games are range-partitioned on the ordering
     key into slices of about ``slice_games`` games; slices run one after the
     other, and each slice is replayed in one task together with the current
-    ratings of just the players it contains (joined from the ratings table).
-    No task ever holds more than one slice, however many games there are or
-    however many of them one player has. Each slice's output is written to
-    its own folder (overwritten if the slice is retried) and the ratings
-    table is rewritten after each slice, so a failure costs one slice.
+    ratings of just the players it contains. No task ever holds more than
+    one slice, however many games there are or however many of them one
+    player has.
+
+    Current ratings are a base table plus the outputs of the slices since it
+    was last merged; every ``compact_every`` slices they are merged into a
+    new base, so the table of all players is rewritten once per that many
+    slices, not after each. Each slice's output goes to its own folder
+    (overwritten if the slice is retried), so a failure costs one slice.
     """
     spark = games.sparkSession
     rated, m = materialize(replay_games(games), "replay-games", {"n": F.count(F.lit(1))})
@@ -320,20 +334,29 @@ def replay_ratings(
         partition_by=["slice"],
     )
     outputs = fresh_dir(spark, "replay-slice-output")
-    ratings = spark.createDataFrame([], RATING_SCHEMA)
+
+    def finals_after(first: int) -> DataFrame:
+        return (
+            spark.read.parquet(outputs)
+            .where((F.col("slice") >= first) & F.col("month").isNull())
+            .select("player", "games", "rating")
+        )
+
+    base = spark.createDataFrame([], RATING_SCHEMA)
+    merged_until = 0  # slices before this one are in ``base``
     replay = _replay_slice(start, k)
     for s in range(slices):
+        known = base if s == merged_until else base.unionByName(finals_after(merged_until))
         part = sliced.where(F.col("slice") == s)
         players = part.select(F.explode(F.array("white", "black")).alias("player")).distinct()
-        current = ratings.join(players, "player", "left_semi").withColumn("slice", F.lit(s))
-        path = f"{outputs}/slice={s}"
+        current = _latest(known.join(players, "player", "left_semi")).withColumn("slice", F.lit(s))
         part.groupBy("slice").cogroup(current.groupBy("slice")).applyInPandas(replay, SLICE_SCHEMA).write.mode(
             "overwrite"
-        ).parquet(path)
-        updated = spark.read.parquet(path).where(F.col("month").isNull()).select("player", "games", "rating")
-        ratings, _ = materialize(
-            ratings.join(updated, "player", "left_anti").unionByName(updated), "replay-ratings"
-        )
+        ).parquet(f"{outputs}/slice={s}")
+        if s + 1 - merged_until >= compact_every:
+            base, _ = materialize(_latest(base.unionByName(finals_after(merged_until))), "replay-ratings")
+            merged_until = s + 1
+    ratings = base if merged_until == slices else _latest(base.unionByName(finals_after(merged_until)))
     # A month that spans two slices has a row in each; the later one has
     # more games.
     history = (

@@ -146,10 +146,10 @@ def _assert_same_ratings(got, want):
         assert got[key][1] == pytest.approx(rating, abs=1e-9)
 
 
-@pytest.mark.parametrize("slice_games", [2, 5, 1000])
-def test_rating_replay_made_up(made_up, slice_games):
+@pytest.mark.parametrize("slice_games,compact_every", [(2, 1), (2, 3), (5, 8), (1000, 8)])
+def test_rating_replay_made_up(made_up, slice_games, compact_every):
     want, want_monthly = brute_replay(_made_up_games())
-    final, history = ratings.replay_ratings(made_up, slice_games)
+    final, history = ratings.replay_ratings(made_up, slice_games, compact_every=compact_every)
     _assert_same_ratings({r["player"]: (r["games"], r["rating"]) for r in final.collect()}, want)
     _assert_same_ratings({(r["player"], r["month"]): (r["games"], r["rating"]) for r in history.collect()}, want_monthly)
 
@@ -160,7 +160,7 @@ def test_rating_replay_small_archive_in_slices(spark):
         "file_name", "line_no", "white", "black", "result", F.col("tags")["Date"], F.col("tags")["Time"]
     ).collect()
     want, want_monthly = brute_replay([tuple(r) for r in rows])
-    final, history = ratings.replay_ratings(games, slice_games=40)
+    final, history = ratings.replay_ratings(games, slice_games=40, compact_every=3)
     _assert_same_ratings({r["player"]: (r["games"], r["rating"]) for r in final.collect()}, want)
     _assert_same_ratings({(r["player"], r["month"]): (r["games"], r["rating"]) for r in history.collect()}, want_monthly)
 
