@@ -48,14 +48,15 @@ def fit(
     unlabelled: list[list[str]],
     prior: float,
     min_texts: int = 4,
-    sparsity: float = 1e-3,
+    sparsity: float = 0.018,
     steps: int = 600,
     rate: float = 0.05,
 ) -> ToxicityModel:
     """Train on word lists; words in fewer than ``min_texts`` toxic texts carry no weight.
 
-    ``sparsity`` is the penalty on the absolute weights: words that merely
-    happen to occur in toxic texts end at zero. Without toxic examples every
+    ``sparsity`` over the root of the number of toxic texts is the penalty on
+    the absolute weights: words that merely happen to occur in toxic texts end
+    at zero, and fewer examples need more of it. Without toxic examples every
     text scores ``prior``.
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
@@ -71,6 +72,7 @@ def fit(
 
     (p_row, p_word), (u_row, u_word) = flat(toxic), flat(unlabelled)
     n_p, n_u = len(toxic), len(unlabelled)
+    sparsity /= math.sqrt(n_p)
     w, offset = np.zeros(len(index)), start
     mean, spread = np.zeros(len(index) + 1), np.zeros(len(index) + 1)
     for step in range(1, steps + 1):
