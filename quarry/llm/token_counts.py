@@ -91,6 +91,20 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], spec: str, block_bytes: int)
         yield block.row(number)
 
 
+def _count_pieces(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
+    """Pieces of each pre-token; rows come sorted by word, so each one is encoded once."""
+    encode = splitter(spec).tokenizer.encode_batch_fast
+    last: dict[str, int] = {}
+    for batch in batches:
+        words = batch.column(1).dictionary_encode()
+        names = words.dictionary.to_pylist()
+        new = [w for w in names if w not in last]
+        last.update(zip(new, (len(e.ids) for e in encode(new, add_special_tokens=False)), strict=True))
+        pieces = pa.array([last[w] for w in names], pa.int32()).take(words.indices)
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pieces], names=["at", "of_block", "pieces"])
+        last = {names[-1]: last[names[-1]]} if names else last
+
+
 def _sum_block(blocks: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
     """Tokens per document of one block: its postings times the joined counts."""
     out = {"id": [], "n_bytes": [], "n_tokens": []}
@@ -131,14 +145,9 @@ def token_counts(
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
     blocks, _ = materialize(texts.mapInArrow(lambda b: _cut_blocks(b, spec, block_bytes), BLOCK_SCHEMA), "token-blocks")
 
-    @F.pandas_udf("int")
-    def pieces(words: pd.Series) -> pd.Series:
-        encode = splitter(spec).tokenizer.encode_batch_fast
-        return pd.Series([len(e.ids) for e in encode(words.tolist(), add_special_tokens=False)], dtype="int32")
-
-    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    counted = words.select("word").distinct().withColumn("pieces", pieces("word"))
-    counts = words.join(counted, "word").select(F.col("block").alias("of_block"), "at", "pieces")
+    words = blocks.select(F.posexplode("words").alias("at", "word"), F.col("block").alias("of_block"))
+    together = words.repartition("word").sortWithinPartitions("word")
+    counts = together.mapInArrow(lambda b: _count_pieces(b, spec), "at int, of_block long, pieces int")
     summed = (
         blocks.drop("words")
         .groupBy("block")
