@@ -100,6 +100,18 @@ class Block:
         return np.searchsorted(self.ends, position, "right")
 
 
+def _pack(data: bytes) -> bytes:
+    """Compressed, after eight bytes with the size."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(column) -> list[bytes]:
+    return [
+        pa.decompress(p[8:], int.from_bytes(p[:8], "little"), codec="zstd", asbytes=True) if len(p) > 8 else b""
+        for p in column.to_pylist()
+    ]
+
+
 def _packed(column) -> np.ndarray:
     """All numbers of a column of packed 64-bit arrays."""
     return np.frombuffer(b"".join(column.to_pylist()), np.int64)
@@ -162,9 +174,9 @@ def _send_stretches(table: pa.Table, shared: pa.Table, places: int) -> pa.Table:
             here = place == p
             columns["place"].append(int(p))
             columns["block"].append(table["block"][0].as_py())
-            columns["spans"].append(spans[here & ~done].tobytes())
-            columns["done"].append(spans[here & done][:, 1:].tobytes())
-            columns["texts"].append(b"".join([whole[a:b] for _, a, b in spans[here & ~done].tolist()]))
+            columns["spans"].append(_pack(spans[here & ~done].T.tobytes()))
+            columns["done"].append(_pack(spans[here & done][:, 1:].T.tobytes()))
+            columns["texts"].append(_pack(b"".join([whole[a:b] for _, a, b in spans[here & ~done].tolist()])))
     kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
     return pa.table({c: pa.array(v, k) for (c, v), k in zip(columns.items(), kinds, strict=True)})
 
@@ -194,10 +206,10 @@ def earlier_copies(strings: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def _find_copies(table: pa.Table) -> pa.Table:
     """Byte ranges to remove, per block, from the stretches that met."""
     blocks = table["block"].to_numpy()
-    spans = [np.frombuffer(s, np.int64).reshape(-1, 3) for s in table["spans"].to_pylist()]
+    spans = [np.frombuffer(s, np.int64).reshape(3, -1).T for s in _unpack(table["spans"])]
     owner = np.repeat(np.arange(len(spans)), [len(s) for s in spans])
     spans = np.concatenate(spans)
-    data = np.frombuffer(b"".join(table["texts"].to_pylist()), np.uint8)
+    data = np.frombuffer(b"".join(_unpack(table["texts"])), np.uint8)
     sizes = spans[:, 2] - spans[:, 1]
     at = np.cumsum(sizes) - sizes
     order = np.argsort(spans[:, 0], kind="stable")
@@ -205,7 +217,7 @@ def _find_copies(table: pa.Table) -> pa.Table:
     whole, copied = data.tobytes(), np.zeros(len(spans), bool)
     for i, a, size, doc in zip(order.tolist(), at[order].tolist(), sizes[order].tolist(), spans[order, 0].tolist(), strict=True):
         copied[i] = first.setdefault(whole[a : a + size], doc) < doc
-    removed = [[np.frombuffer(d, np.int64).reshape(-1, 2)] for d in table["done"].to_pylist()]
+    removed = [[np.frombuffer(d, np.int64).reshape(2, -1).T] for d in _unpack(table["done"])]
     for i in range(len(removed)):
         removed[i].append(spans[copied & (owner == i), 1:])
     rest = order[~copied[order]]  # still in order of id
