@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,15 +45,15 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def fit(
-    toxic: list[list[str]],
-    unlabelled: list[list[str]],
+    toxic: pa.Array | pa.ChunkedArray,
+    unlabelled: pa.Array | pa.ChunkedArray,
     prior: float,
     min_texts: int = 4,
     sparsity: float = 0.018,
     steps: int = 600,
     rate: float = 0.05,
 ) -> ToxicityModel:
-    """Train on word lists; words in fewer than ``min_texts`` toxic texts carry no weight.
+    """Train on the word lists of texts; words in fewer than ``min_texts`` toxic texts carry no weight.
 
     ``sparsity`` over the root of the number of toxic texts is the penalty on
     the absolute weights: words that merely happen to occur in toxic texts end
@@ -61,13 +62,13 @@ def fit(
     """
     prior = min(max(prior, 1e-4), 1 - 1e-4)
     start = math.log(prior / (1 - prior))
-    seen = Counter(w for words in toxic for w in words)
+    seen = Counter(w for words in toxic for w in words.as_py())
     index = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= min_texts))}
-    if not index or not unlabelled:
+    if not index or not len(unlabelled):
         return ToxicityModel({}, start)
 
     def flat(texts):
-        rows = [(i, index[w]) for i, words in enumerate(texts) for w in words if w in index]
+        rows = [(i, index[w]) for i, words in enumerate(texts) for w in words.as_py() if w in index]
         return np.array(rows, np.int64).reshape(-1, 2).T
 
     (p_row, p_word), (u_row, u_word) = flat(toxic), flat(unlabelled)
@@ -102,7 +103,7 @@ def train_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     toxic_col: str = "toxic",
-    max_toxic: int = 3000,
+    max_toxic: int = 2500,
     max_unlabelled: int = 8000,
 ) -> ToxicityModel:
     """Fit on about ``max_toxic`` toxic and ``max_unlabelled`` unlabelled texts.
@@ -118,12 +119,12 @@ def train_toxicity(
     known = labelled.where(F.col(toxic_col).isNotNull() & F.col(text_col).isNotNull())
     prior = known.agg(F.avg(F.col(toxic_col).cast("double"))).first()[0]
 
-    def take(df: DataFrame, rows: int) -> list[list[str]]:
+    def take(df: DataFrame, rows: int) -> pa.ChunkedArray:
         drawn = sample(df.where(F.col(text_col).isNotNull()), id_col, rows).select(words(text_col).alias("words"))
-        return [list(x) for x in drawn.toPandas()["words"]]
+        return drawn.toArrow()["words"]
 
     if not prior:
-        return fit([], [], 0.0)
+        return fit(pa.array([]), pa.array([]), 0.0)
     return fit(take(known.where(F.col(toxic_col) == 1), max_toxic), take(unlabelled, max_unlabelled), prior)
 
 
