@@ -8,6 +8,7 @@ has succeeded, so a failed run leaves the table as it was.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,10 +23,11 @@ def create_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> Da
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Location").collect()
-    if not rows:
+    """The table's folder, from its metadata (a column may be named like any field of it)."""
+    location = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]).get("location")
+    if not location:
         raise ValueError(f"table {name!r} has no location")
-    return rows[0]["data_type"]
+    return location
 
 
 def check_insert_types(target: DataFrame, source: DataFrame) -> None:

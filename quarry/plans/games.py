@@ -12,6 +12,8 @@ build games; move text never leaves the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,23 +41,28 @@ def _tag(tags: Column, name: str) -> Column:
     return F.try_element_at(tags, F.lit(name))
 
 
-def tagged_lines(lines: DataFrame) -> DataFrame:
+def tagged_lines(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """Tag and start lines with the start line of their game (``game_line``).
 
+    With ``names``, only those tags' lines and the game starts leave the scan.
     Lines before a file's first game are dropped. The prefix filter is pushed
     into the Parquet scan.
     """
-    bracket = lines.where(F.col("value").startswith("[")).select(
+    v = F.col("value")
+    wanted = v.startswith(GAME_START) if names else v.startswith("[")
+    for name in names:
+        wanted = wanted | v.startswith(f'[{name} "')
+    bracket = lines.where(wanted).select(
         "file_name", "line_no", strip_cr(F.col("value")).alias("value")
     )
     seg = assign_record_start(bracket, F.col("value").startswith(GAME_START), name="game_line")
     return seg.where(F.col("game_line").isNotNull())
 
 
-def game_entries(lines: DataFrame) -> DataFrame:
+def game_entries(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """One row per game: file_name, line_no (start line) and ``entries``, the
     game's tag lines as (name, pos, value) sorted by name then line."""
-    t = tagged_lines(lines)
+    t = tagged_lines(lines, names)
     v = F.col("value")
     entry = F.when(is_tag_line(v), F.struct(tag_name(v).alias("name"), F.col("line_no").alias("pos"), tag_value(v).alias("value")))
     return t.groupBy("file_name", F.col("game_line").alias("line_no")).agg(
@@ -71,11 +78,14 @@ def _first_per_name(entries: Column) -> Column:
     )
 
 
-def parse_games(lines: DataFrame, keep_tag_stats: bool = False) -> DataFrame:
+def parse_games(lines: DataFrame, keep_tag_stats: bool = False, names: Sequence[str] = ()) -> DataFrame:
     """pgn_lines -> games: file_name, line_no, game_no, white, black, result,
     ply_count, tags. A repeated tag keeps its first value; empty values are
-    NULL. With ``keep_tag_stats`` also ``tag_lines`` and ``distinct_tags``."""
-    g = game_entries(lines).withColumn("_first", _first_per_name(F.col("entries")))
+    NULL. With ``keep_tag_stats`` also ``tag_lines`` and ``distinct_tags``.
+
+    A report that needs few tags passes their ``names``: other tags are then
+    never shuffled, and their columns are NULL."""
+    g = game_entries(lines, names).withColumn("_first", _first_per_name(F.col("entries")))
     tags = F.map_from_arrays(
         F.transform(F.col("_first"), lambda x: x["name"]), F.transform(F.col("_first"), lambda x: x["value"])
     )
@@ -95,8 +105,9 @@ def parse_games(lines: DataFrame, keep_tag_stats: bool = False) -> DataFrame:
     return g.select(*out)
 
 
-def games_table(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_games(load_table(spark, folder, "pgn_lines"))
+def games_table(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    """The stored archive's games, with the named tags only (all, if none is named)."""
+    return parse_games(load_table(spark, folder, "pgn_lines"), names=names)
 
 
 def outcome(games: DataFrame, unfinished: str = "skip") -> Column:
@@ -272,7 +283,7 @@ def duplicate_games(lines: DataFrame) -> DataFrame:
     Only the duplicated games' texts are rebuilt, and each text is reduced to
     its SHA-256 digest before the shuffle by game number, so the comparison
     moves 32 bytes per copy instead of the whole record."""
-    games = parse_games(lines).where(F.col("game_no").isNotNull()).select("file_name", "line_no", "game_no")
+    games = parse_games(lines, names=["GameId"]).where(F.col("game_no").isNotNull()).select("file_name", "line_no", "game_no")
     dup_nos = games.groupBy("game_no").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("game_no")
     dups = games.join(dup_nos, "game_no", "left_semi")
     digests = record_texts(lines, dups).select(*GAME_KEY, F.unhex(F.sha2(F.col("text"), 256)).alias("digest"))
@@ -482,7 +493,7 @@ def pgn_games_job(spark: SparkSession, folder: str) -> DataFrame:
 def outcome_shares_job(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.sources.export import report_lines, save_table, write_lines
 
-    result = save_table(outcome_shares(games_table(spark, folder)), _fresh(spark, "outcome_shares"))
+    result = save_table(outcome_shares(games_table(spark, folder, "Result")), _fresh(spark, "outcome_shares"))
     lines = report_lines(result, ["outcome"], ["n", format_ratio(F.col("share"))])
     write_lines(lines, _fresh(spark, "outcome_shares_report"))
     return result
@@ -491,7 +502,7 @@ def outcome_shares_job(spark: SparkSession, folder: str) -> DataFrame:
 def player_results_job(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.sources.export import report_lines, save_table, write_lines
 
-    result = save_table(player_results(games_table(spark, folder)), _fresh(spark, "player_results"))
+    result = save_table(player_results(games_table(spark, folder, "White", "Black", "Result")), _fresh(spark, "player_results"))
     write_lines(report_lines(result, ["player", "color", "outcome"], ["n"]), _fresh(spark, "player_results_report"))
     return result
 
@@ -500,7 +511,7 @@ def export_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """player_results as ``player color outcome<TAB>n`` text lines, read back."""
     from quarry.sources.export import report_lines, write_lines
 
-    lines = report_lines(player_results(games_table(spark, folder)), ["player", "color", "outcome"], ["n"])
+    lines = report_lines(player_results(games_table(spark, folder, "White", "Black", "Result")), ["player", "color", "outcome"], ["n"])
     path = write_lines(lines, _fresh(spark, "export_report"))
     return spark.read.text(path)
 
@@ -509,7 +520,7 @@ def player_rates_job(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.functions.ratios import format_ratio
     from quarry.sources.export import report_lines, save_table, write_lines
 
-    result = save_table(player_rates(player_results(games_table(spark, folder))), _fresh(spark, "player_rates"))
+    result = save_table(player_rates(player_results(games_table(spark, folder, "White", "Black", "Result"))), _fresh(spark, "player_rates"))
     keys = ["player", "color", format_ratio(F.col("win_rate")), format_ratio(F.col("lose_rate")), format_ratio(F.col("draw_rate"))]
     write_lines(report_lines(result, keys, []), _fresh(spark, "player_rates_report"))
     return result
@@ -518,18 +529,18 @@ def player_rates_job(spark: SparkSession, folder: str) -> DataFrame:
 def ply_distribution_job(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.sources.export import report_lines, save_table, write_lines
 
-    result = save_table(ply_distribution(games_table(spark, folder)), _fresh(spark, "ply_distribution"))
+    result = save_table(ply_distribution(games_table(spark, folder, "PlyCount")), _fresh(spark, "ply_distribution"))
     ordered = result.orderBy(F.col("n").desc(), F.col("ply_count").asc())
     write_lines(report_lines(ordered, ["ply_count"], [format_percent(F.col("percent"))]), _fresh(spark, "ply_report"))
     return ordered
 
 
 def format_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ply_percent_text(ply_distribution(games_table(spark, folder)))
+    return ply_percent_text(ply_distribution(games_table(spark, folder, "PlyCount")))
 
 
 def classify_result_job(spark: SparkSession, folder: str) -> DataFrame:
-    return classified_games(games_table(spark, folder))
+    return classified_games(games_table(spark, folder, "Result"))
 
 
 def extract_tag_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,47 +555,47 @@ def pgn_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def games_per_month_job(spark: SparkSession, folder: str) -> DataFrame:
-    return games_per_month(games_table(spark, folder))
+    return games_per_month(games_table(spark, folder, "Date", "Result"))
 
 
 def late_games_job(spark: SparkSession, folder: str) -> DataFrame:
-    return late_games(games_table(spark, folder))
+    return late_games(games_table(spark, folder, "GameId", "Date"))
 
 
 def eco_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return eco_outcomes(games_table(spark, folder))
+    return eco_outcomes(games_table(spark, folder, "ECO", "Result"))
 
 
 def opening_popularity_job(spark: SparkSession, folder: str) -> DataFrame:
-    return opening_popularity(games_table(spark, folder))
+    return opening_popularity(games_table(spark, folder, "Date", "ECO"))
 
 
 def elo_gap_results_job(spark: SparkSession, folder: str) -> DataFrame:
-    return elo_gap_results(games_table(spark, folder))
+    return elo_gap_results(games_table(spark, folder, "WhiteElo", "BlackElo", "Result"))
 
 
 def time_control_lengths_job(spark: SparkSession, folder: str) -> DataFrame:
-    return time_control_lengths(games_table(spark, folder))
+    return time_control_lengths(games_table(spark, folder, "TimeControl", "PlyCount"))
 
 
 def game_length_by_result_job(spark: SparkSession, folder: str) -> DataFrame:
-    return game_length_by_result(games_table(spark, folder))
+    return game_length_by_result(games_table(spark, folder, "PlyCount", "Result"))
 
 
 def head_to_head_job(spark: SparkSession, folder: str) -> DataFrame:
-    return head_to_head(games_table(spark, folder))
+    return head_to_head(games_table(spark, folder, "White", "Black", "Result"))
 
 
 def player_activity_job(spark: SparkSession, folder: str) -> DataFrame:
-    return player_activity(games_table(spark, folder))
+    return player_activity(games_table(spark, folder, "White", "Black", "Date"))
 
 
 def top_players_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_players(player_activity(games_table(spark, folder)))
+    return top_players(player_activity(games_table(spark, folder, "White", "Black")))
 
 
 def computer_games_job(spark: SparkSession, folder: str) -> DataFrame:
-    return computer_games(games_table(spark, folder))
+    return computer_games(games_table(spark, folder, "WhiteIsComp", "BlackIsComp", "Result"))
 
 
 def duplicate_games_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -600,11 +611,11 @@ def file_profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_players_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_distinct_players(games_table(spark, folder))
+    return approx_distinct_players(games_table(spark, folder, "White", "Black", "Date"))
 
 
 def approx_ply_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_ply_quantiles(games_table(spark, folder))
+    return approx_ply_quantiles(games_table(spark, folder, "PlyCount"))
 
 
 # --------------------------------------------------------------------------

@@ -11,13 +11,15 @@ copy.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.pgn import classify_result, pgn_date, pgn_time_seconds, tag_int, white_score
-from quarry.operators.iteration import default_buckets, materialize, materialize_bucketed
+from quarry.operators.iteration import materialize
 from quarry.plans.games import games_table
 from quarry.session import fresh_dir
 
@@ -58,8 +60,6 @@ def pagerank(
     played: DataFrame,
     rounds: int = 30,
     damping: float = 0.85,
-    buckets: int | None = None,
-    bucket_min_players: int = 1_000_000,
 ) -> DataFrame:
     """PageRank of every player; rank mass of players without out-edges is
     spread evenly. Returns player, rank (ranks sum to 1).
@@ -69,12 +69,6 @@ def pagerank(
     contributions are summed per destination (partially before the shuffle),
     and the new state is written while an observation gathers the dangling
     mass the next round needs.
-
-    With few players, adaptive execution broadcasts the state and the links
-    stay in place. Beyond ``bucket_min_players`` the state is too big to
-    broadcast, so links are stored bucketed by source and every round's state
-    bucketed by player into the same ``buckets``: the per-round join then
-    moves no link rows either.
     """
     spark = played.sparkSession
     # The games are parsed once; links and nodes both read the stored pairs.
@@ -91,20 +85,8 @@ def pagerank(
     n = m["n"]
     if not n:
         return state.select("player", F.lit(0.0).alias("rank"))
-    if n > bucket_min_players:
-        b = buckets or default_buckets(spark)
-
-        def store(df: DataFrame, label: str, key: str, metrics=None):
-            return materialize_bucketed(df, label, key, b, metrics)
-
-        state, _ = store(state, "pagerank-state", "player")
-    else:
-
-        def store(df: DataFrame, label: str, key: str, metrics=None):
-            return materialize(df, label, metrics)
-
-    links, _ = store(
-        edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("frac")), "pagerank-links", "src"
+    links, _ = materialize(
+        edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("frac")), "pagerank-links"
     )
     base = (1.0 - damping) / n
     state = state.withColumn("rank", F.lit(1.0 / n))
@@ -121,10 +103,9 @@ def pagerank(
             "has_out",
             (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
         )
-        state, m = store(
+        state, m = materialize(
             new,
             "pagerank-state",
-            "player",
             {"dangling": F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0))},
         )
         dangling_mass = m["dangling"]
@@ -132,36 +113,40 @@ def pagerank(
 
 
 def player_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
-    return pagerank(played_games(games_table(spark, folder)))
+    return pagerank(played_games(games_table(spark, folder, "White", "Black", "Result")))
 
 
 # --------------------------------------------------------------------------
 # Bradley-Terry strength fit
 
 
+DAMPING = 0.6  # opponents move in the same round, so a full step would overshoot
+
+
 def strength_fit(
     played: DataFrame,
-    rounds: int = 30,
+    tolerance: float = 0.1,
     prior_games: float = 1.0,
-    buckets: int | None = None,
-    bucket_min_players: int = 1_000_000,
 ) -> DataFrame:
-    """Paired-comparison (Bradley-Terry) strengths by minorize-maximize updates.
+    """Paired-comparison (Bradley-Terry) strengths of highest likelihood.
 
-    theta_i <- S_i / sum_j n_ij / (theta_i + theta_j), where S_i is i's score
-    (a draw is half a win) and n_ij the games between i and j. Every player
+    A player i beats j with chance theta_i / (theta_i + theta_j). Each round
+    moves every log theta_i towards the value at which i's expected score is the
+    score i has (a draw is half a win), by a damped Newton step. Every player
     also gets ``prior_games`` virtual games scored half against an anchor of
     strength 1, which keeps strengths finite for all-win or all-loss records
     and fixes the scale. Returns player, games, score, strength (log10 theta
     x 400, an Elo-like scale where the anchor is 0).
 
+    Rounds go on until no strength moves by more than ``tolerance`` points a
+    round, estimated over all rounds still to come. The slowest part of the fit
+    is a common shift of all strengths, so each round also multiplies them by
+    the factor that makes the virtual games come out even.
+
     Games are reduced once to per-pair counts and per-player totals; each
     round is then one job that writes the new strengths. The pairs meet the
     opponent's strength first (on j) and then their own (on i), so the join
     on i, the sum per player and the update all share one partitioning.
-    Beyond ``bucket_min_players`` (too many strengths to broadcast) pairs are
-    stored bucketed by j and strengths by player, so the join on j moves no
-    pair rows: one shuffle of the pairs per round.
     """
     spark = played.sparkSession
     counted = played.where(F.col("outcome").isNotNull()).withColumn("s", white_score(F.col("outcome")))
@@ -183,46 +168,53 @@ def strength_fit(
         {"n": F.count(F.lit(1))},
     )
     pair_counts = sides.groupBy("i", "j").agg(F.count(F.lit(1)).alias("n"))
-    if m["n"] > bucket_min_players:
-        b = buckets or default_buckets(spark)
-        pairs, _ = materialize_bucketed(pair_counts, "strength-pairs", "j", b)
-
-        def store(df: DataFrame):
-            return materialize_bucketed(df, "strength-theta", "player", b)[0]
-
-    else:
-        pairs, _ = materialize(pair_counts, "strength-pairs")
-
-        def store(df: DataFrame):
-            return materialize(df, "strength-theta")[0]
-
+    pairs, _ = materialize(pair_counts, "strength-pairs")
+    if not m["n"]:
+        return players.select("player", "games", "score", F.lit(0.0).alias("strength"))
     half = prior_games / 2.0
     theta = players.select("player", "score", F.lit(1.0).alias("theta"))
-    for _ in range(rounds):
+    factor, last = 1.0, None
+    while True:
+        theta = theta.withColumn("theta", F.col("theta") * F.lit(factor))
         tj = theta.select(F.col("player").alias("j"), F.col("theta").alias("tj"))
         ti = theta.select(F.col("player").alias("i"), F.col("theta").alias("ti"))
-        denom = (
+        chance = F.col("ti") / (F.col("ti") + F.col("tj"))
+        sums = (
             pairs.join(tj, "j")
             .join(ti, "i")
             .groupBy(F.col("i").alias("player"))
-            .agg(F.sum(F.col("n") / (F.col("ti") + F.col("tj"))).alias("d"))
+            .agg(F.sum(F.col("n") * chance).alias("won"), F.sum(F.col("n") * chance * (1 - chance)).alias("slope"))
         )
-        new = theta.join(denom, "player", "left").select(
-            "player",
-            "score",
-            (
-                (F.col("score") + F.lit(half))
-                / (F.coalesce(F.col("d"), F.lit(0.0)) + F.lit(prior_games) / (F.col("theta") + F.lit(1.0)))
-            ).alias("theta"),
+        anchor = F.col("theta") / (F.col("theta") + F.lit(1.0))
+        missing = F.col("score") + F.lit(half) - F.col("won") - F.lit(prior_games) * anchor
+        step = missing / (F.col("slope") + F.lit(prior_games) * anchor * (1 - anchor))
+        update = F.col("theta") * F.exp(F.lit(DAMPING) * F.greatest(F.lit(-1.5), F.least(F.lit(1.5), step)))
+        new = theta.join(sums, "player").select("player", "score", F.col("theta").alias("before"), update.alias("theta"))
+        expected = F.col("theta") / (F.col("theta") + F.lit(1.0))
+        theta, m = materialize(
+            new,
+            "strength-theta",
+            {
+                "moved": F.max(F.abs(F.log10(F.col("theta") / F.col("before")))),
+                "excess": F.sum(expected - F.lit(0.5)),
+                "slope": F.sum(expected * (F.lit(1.0) - expected)),
+            },
         )
-        theta = store(new)
+        theta = theta.drop("before")
+        moved = 400.0 * m["moved"]
+        # Steps shrink by a steady ratio, so those to come sum to a geometric series.
+        ratio = min(moved / last, 0.999) if last else 0.999
+        if moved == 0 or moved * max(ratio / (1.0 - ratio), 1.0) <= tolerance:
+            break
+        last = moved
+        factor = math.exp(max(-1.0, min(1.0, -m["excess"] / m["slope"])))
     return players.join(theta.select("player", "theta"), "player").select(
         "player", "games", "score", (F.log10("theta") * F.lit(400.0)).alias("strength")
     )
 
 
 def player_strength_fit_job(spark: SparkSession, folder: str) -> DataFrame:
-    return strength_fit(played_games(games_table(spark, folder)))
+    return strength_fit(played_games(games_table(spark, folder, "White", "Black", "Result")))
 
 
 # --------------------------------------------------------------------------
@@ -386,11 +378,11 @@ def rating_history(
 
 
 def rating_history_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_history(games_table(spark, folder))
+    return rating_history(games_table(spark, folder, "White", "Black", "Result", "Date", "Time"))
 
 
 def rating_replay_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rating_replay(games_table(spark, folder))
+    return rating_replay(games_table(spark, folder, "White", "Black", "Result", "Date", "Time"))
 
 
 # --------------------------------------------------------------------------
@@ -458,4 +450,4 @@ def result_model(games: DataFrame, model_path: str, train_year: int = 2015, test
 
 
 def result_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    return result_model(games_table(spark, folder), fresh_dir(spark, "result_model"))
+    return result_model(games_table(spark, folder, "WhiteElo", "BlackElo", "WhiteIsComp", "BlackIsComp", "Date", "Result"), fresh_dir(spark, "result_model"))

@@ -141,8 +141,7 @@ SELECT o.*, c.* FROM orders o JOIN customer c ON o.o_custkey = c.c_custkey
 def join_theta_job(spark: SparkSession, folder: str) -> DataFrame:
     supplier = load_table(spark, folder, "supplier").select("s_suppkey", "s_nationkey")
     nation = load_table(spark, folder, "nation").select("n_nationkey", "n_name")
-    # nation is a fixed 25-row dimension: a bounded broadcast nested-loop join.
-    return join(supplier, nation, "s_nationkey", "n_nationkey", op="<", strategy="nested_loop")
+    return join(supplier, nation, "s_nationkey", "n_nationkey", op="<", strategy="range")
 
 
 JOIN_THETA_SQL = """
@@ -169,7 +168,7 @@ FROM part JOIN (VALUES ('red'), ('bolt'), ('Ring'), ('%')) AS w(word) ON contain
 def join_blocked_job(spark: SparkSession, folder: str) -> DataFrame:
     customer = load_table(spark, folder, "customer").select("c_custkey", "c_acctbal")
     supplier = load_table(spark, folder, "supplier").select("s_suppkey", "s_acctbal")
-    return join(customer, supplier, "c_acctbal", "s_acctbal", op=">", strategy="blocked")
+    return join(customer, supplier, "c_acctbal", "s_acctbal", op=">", strategy="range")
 
 
 JOIN_BLOCKED_SQL = """

@@ -181,3 +181,31 @@ def test_range_join_with_a_hot_value(spark, op, buckets):
     got = Counter(tuple(r) for r in range_join(left, right, "lv", "rv", op, buckets).collect())
     want = _brute(left_rows, [(j, None if v is None else float(v)) for j, v in right_rows], 1, 1, op)
     assert got == want
+
+
+def test_range_join_keeps_large_integers_apart(spark):
+    from quarry.operators.joins import range_join
+
+    first = 2**53
+    left = spark.createDataFrame([(first + i,) for i in range(8)], "lv bigint")
+    right = spark.createDataFrame([(first + i,) for i in range(1, 8)], "rv bigint")
+    got = {tuple(r) for r in range_join(left, right, "lv", "rv", "=", 4).collect()}
+    assert got == {(first + i, first + i) for i in range(1, 8)}
+
+
+def test_positions_are_distinct_with_further_columns(spark):
+    from quarry.operators.ordering import with_position
+
+    rows = spark.range(1_500_000).select((F.col("id") % 1000).alias("k"), F.uuid().alias("further"), "id")
+    got = with_position(rows, "k").agg(F.count_distinct("pos"), F.min("pos"), F.max("pos")).first()
+    assert tuple(got) == (1_500_000, 1, 1_500_000)
+
+
+def test_delete_from_a_table_with_a_column_named_location(spark, tmp_path):
+    from quarry.operators.tables import create_table, delete_rows
+
+    rows = spark.createDataFrame([(1, "x"), (2, "y")], "n int, Location string")
+    create_table(spark, "places_test", rows, str(tmp_path / "places"))
+    assert delete_rows(spark, "places_test", F.col("n") == 1).first()[0] == 1
+    assert [tuple(r) for r in spark.table("places_test").collect()] == [(2, "y")]
+    spark.sql("DROP TABLE places_test")

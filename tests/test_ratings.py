@@ -120,10 +120,9 @@ def made_up(spark):
     return spark.createDataFrame(rows, GAME_SCHEMA)
 
 
-@pytest.mark.parametrize("bucket_min_players", [0, 1_000_000])
-def test_pagerank_made_up(made_up, bucket_min_players):
+def test_pagerank_made_up(made_up):
     want = brute_pagerank([(w, b, r) for _, _, w, b, r, _, _ in _made_up_games()])
-    ranked = ratings.pagerank(ratings.played_games(made_up), buckets=3, bucket_min_players=bucket_min_players)
+    ranked = ratings.pagerank(ratings.played_games(made_up))
     got = {r["player"]: r["rank"] for r in ranked.collect()}
     assert set(got) == set(want)
     for p in want:
@@ -165,7 +164,7 @@ def test_rating_replay_small_archive_in_slices(spark):
     _assert_same_ratings({(r["player"], r["month"]): (r["games"], r["rating"]) for r in history.collect()}, want_monthly)
 
 
-def brute_strength(rows, rounds=30, prior=1.0):
+def brute_strength(rows, rounds=3000, prior=1.0):
     pairs, score, games = {}, {}, {}
     for w, b, r in rows:
         s = {"White": 1.0, "Draw": 0.5, "Black": 0.0}.get(_outcome(r))
@@ -184,23 +183,30 @@ def brute_strength(rows, rounds=30, prior=1.0):
     return {p: (games[p], score[p], 400 * math.log10(theta[p])) for p in theta}
 
 
-@pytest.mark.parametrize("bucket_min_players", [0, 1_000_000])
-def test_strength_fit_orders_records(made_up, spark, bucket_min_players):
+def test_strength_fit_orders_records(made_up, spark):
     rows = [("x", "y", "1-0"), ("x", "z", "1-0"), ("y", "z", "1-0"), ("y", "x", "0-1"), ("z", "w", "1/2-1/2"), ("w", "z", "1/2-1/2")]
     df = spark.createDataFrame([("f", i, w, b, r, {}) for i, (w, b, r) in enumerate(rows)], GAME_SCHEMA)
-    fit = ratings.strength_fit(ratings.played_games(df), buckets=3, bucket_min_players=bucket_min_players)
+    fit = ratings.strength_fit(ratings.played_games(df), tolerance=0.01)
     got = {r["player"]: r for r in fit.collect()}
     want = brute_strength(rows)
     assert set(got) == set(want)
     for p, (n, score, strength) in want.items():
         assert (got[p]["games"], got[p]["score"]) == (n, score)
-        assert got[p]["strength"] == pytest.approx(strength, abs=1e-9)
+        assert got[p]["strength"] == pytest.approx(strength, abs=0.05)
     assert got["x"]["games"] == 3 and got["x"]["score"] == 3.0
     assert got["z"]["games"] == 4 and got["z"]["score"] == 1.0
     assert got["x"]["strength"] > got["y"]["strength"] > got["z"]["strength"]
     assert all(math.isfinite(r["strength"]) for r in got.values())
 
 
+def test_strength_fit_converges_on_a_real_archive(spark):
+    games = ratings.games_table(spark, data_dir("sf0.01"), "White", "Black", "Result")
+    want = brute_strength([tuple(r) for r in games.select("white", "black", "result").collect()])
+    got = {r["player"]: r["strength"] for r in ratings.strength_fit(ratings.played_games(games)).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[p] - want[p][2]) for p in want) < 1.0
+
+
 def test_result_model_beats_the_constant(spark):
     folder = data_dir("sf0.01")
     games = games_table(spark, folder)
