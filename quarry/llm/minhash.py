@@ -1,4 +1,4 @@
-"""MinHash fingerprints of whole texts, and near duplicates found through them.
+"""MinHash fingerprints of whole texts, and the likeness of two texts by them.
 
 A text is the set of its runs of five words. Each of 128 random universal hash
 functions keeps the smallest value over that set, and two texts share such a
@@ -13,16 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
-from quarry.operators.iteration import materialize
 from quarry.sources.tables import load_table
 
 WORDS = 5
 HASHES = 128
-BAND = 4  # values per band; at similarity 0.8 all 32 bands miss with a chance of 5e-8
 CHUNK = 1 << 15
 BATCH_CHARS = 1 << 21
 
