@@ -4,22 +4,32 @@ A text is the set of its runs of five words. Each of 128 random universal hash
 functions keeps the smallest value over that set, and two texts share such a
 value as often as their sets overlap (the Jaccard similarity). All hashing is
 done in numpy over many texts at once.
+
+Near duplicates are found by bands of five such values. Texts that agree in a
+whole band are candidates, and the sets themselves decide: of two texts with a
+similarity of 0.8, fewer than one pair in 10,000 shares none of the 25 bands.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.components import connected_components
+from quarry.operators.iteration import materialize
 from quarry.sources.tables import load_table
 
 WORDS = 5
 HASHES = 128
+BANDS, BAND_VALUES = 25, 5
+SIMILARITY = 0.8
+# The estimate of a similarity of 0.8 strays by 0.035 (one standard deviation).
+ESTIMATE_MARGIN = 0.15
 CHUNK = 1 << 15
 BATCH_CHARS = 1 << 21
 
@@ -178,6 +188,147 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return placed.mapInArrow(_pair_up, schema).withColumnRenamed("id", id_col)
 
 
+def _signed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the texts of (id, node, text) rows by their fingerprints."""
+    for batch in batches:
+        sizes = np.cumsum([len(t.as_buffer()) for t in batch.column(2)], dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(sizes // BATCH_CHARS)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(sizes)], strict=True):
+            part = batch.slice(start, end - start)
+            found = [row.tobytes() for row in signatures(part.column(2).to_pylist())] if len(part) else []
+            columns = [part.column(0), part.column(1), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "node", "fingerprint"])
+
+
+def _alike_prints(prints: list[bytes], similarity: float) -> Callable[[int], np.ndarray]:
+    """Tells which fingerprints may belong to texts as similar as asked for."""
+    values = np.frombuffer(b"".join(prints), np.uint16).reshape(len(prints), HASHES)
+    return lambda i: likeness(values, values[i]) >= similarity - ESTIMATE_MARGIN
+
+
+def _alike_texts(texts: list[bytes], similarity: float) -> Callable[[int], np.ndarray]:
+    """Tells which texts have a Jaccard similarity as high as asked for."""
+    hashes, begins = shingle_hashes([t.decode() for t in texts])
+    sets = [np.unique(part) for part in np.split(hashes, begins[1:])]
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+
+    def alike(i: int) -> np.ndarray:
+        own = np.zeros(len(codes), bool)
+        own[codes[starts[i] : starts[i] + sizes[i]]] = True
+        common = np.add.reduceat(own[codes], starts, dtype=np.int64)
+        return common >= similarity * (sizes + sizes[i] - common)
+
+    return alike
+
+
+def _spanning_links(count: int, alike: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Links that connect what likeness connects, one per member at most: a
+    large group of near copies gives a tree, not all its pairs."""
+    left = np.ones(count, bool)
+    for first in range(count):
+        front = [first] if left[first] else []
+        left[first] = False
+        while front and left.any():
+            at = front.pop()
+            found = np.flatnonzero(alike(at) & left).tolist()
+            left[found] = False
+            front += found
+            yield from ((at, i) for i in found)
+
+
+def _links_within_groups(
+    members: DataFrame, alike: Callable[[list[bytes], float], Callable], similarity: float, part_bytes: int
+) -> DataFrame:
+    """Links (a, b) that connect the alike members of every group, from (group, node, data) rows.
+
+    A group with more than ``part_bytes`` of data is split into parts that are
+    compared two by two in separate tasks, so no task holds a whole large group.
+    """
+    size = F.sum(F.length("data") + 64)
+    parts = members.groupBy("group").agg(F.ceil(size / part_bytes).cast("int").alias("parts")).where("parts > 1")
+    count = F.coalesce("parts", F.lit(1))
+    own = F.pmod(F.xxhash64("node"), count).cast("int")
+    placed = members.join(parts, "group", "left").select(
+        "group", "node", "data", own.alias("own"), F.explode(F.sequence(F.lit(0), count - 1)).alias("other")
+    )
+    task = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
+    tasks = placed.select(task.alias("task"), "node", "data").repartition("task").sortWithinPartitions("task")
+
+    def link(nodes: list[int], data: list[bytes]) -> pa.RecordBatch:
+        pairs = list(_spanning_links(len(nodes), alike(data, similarity))) if len(nodes) > 1 else []
+        ends = [pa.array([nodes[pair[side]] for pair in pairs], pa.int64()) for side in (0, 1)]
+        return pa.RecordBatch.from_arrays(ends, names=["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, data, last = [], [], None
+        for batch in batches:
+            for task, node, item in zip(*batch.columns, strict=True):
+                if nodes and task != last:
+                    yield link(nodes, data)
+                    nodes, data = [], []
+                nodes.append(node.as_py())
+                data.append(item.as_py())
+                last = task
+        yield link(nodes, data)
+
+    return tasks.mapInArrow(compare, "a long, b long")
+
+
+def near_duplicates(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    similarity: float = SIMILARITY,
+    part_bytes: int = 1 << 24,
+) -> DataFrame:
+    """(id, group_id) of every row, group_id being the smallest id reachable
+    over links between texts whose sets of five-word runs have a Jaccard
+    similarity of at least ``similarity``.
+
+    Equal texts are compared once. Buckets of equal bands that hold the same
+    texts count as one. Fingerprints first join what may be similar into loose
+    groups, and the texts of each loose group are then compared themselves, so
+    a text moves once however many bands it shares.
+
+    Null texts count as empty, and all texts without a word are alike. A text
+    of fewer than five words is one run. A null id is a group_id only if its
+    whole group has no other. Texts are told apart by a 64-bit hash.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("node"), text.alias("text"))
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, node long, fingerprint binary"
+    prints, _ = materialize(texts.mapInArrow(_signed_rows, schema), "minhashes")
+
+    distinct = prints.groupBy("node").agg(F.first("fingerprint").alias("data"))
+    width = 2 * BAND_VALUES
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("data", 1 + i * width, width)) for i in range(BANDS)])
+    banded, _ = materialize(distinct.select("node", F.explode(bands).alias("group")), "bands")
+    held = [F.count("*").alias("size"), F.min("node").alias("low"), F.bit_xor(F.xxhash64("node")).alias("mark")]
+    buckets = banded.groupBy("group").agg(*held).where("size > 1").groupBy("size", "low", "mark").agg(F.min("group").alias("group"))
+    candidates = banded.join(buckets.select("group"), "group").join(distinct, "node").select("group", "node", "data")
+    candidates, _ = materialize(candidates, "candidates")
+    loose = connected_components(_links_within_groups(candidates, _alike_prints, similarity, part_bytes))
+
+    members = texts.join(loose, "node").groupBy("node").agg(
+        F.first("component").alias("group"), F.first("text").cast("binary").alias("data")
+    )
+    members, _ = materialize(members, "similar-texts")
+    reached = connected_components(_links_within_groups(members, _alike_texts, similarity, part_bytes))
+
+    # Text -> component -> smallest id, aggregated before any join back.
+    firsts = prints.groupBy("node").agg(F.min("id").alias("first"))
+    placed = firsts.join(reached, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
+    placed, _ = materialize(placed, "placed")
+    smallest = placed.groupBy("component").agg(F.min("first").alias("group_id"))
+    owners = placed.join(smallest, "component").select("node", "group_id")
+    return prints.join(owners, "node").select(F.col("id").alias(id_col), "group_id")
+
+
 def compare_with_next_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of ``documents`` beside those of half-replaced texts and of the next document."""
-    return compare_with_next(load_table(spark, folder, "documents"))
+    """Fingerprints of ``documents`` beside those of half-replaced texts and of
+    the next document, and the near-duplicate group of every document."""
+    docs = load_table(spark, folder, "documents")
+    groups = near_duplicates(docs).groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
+    return compare_with_next(docs).join(groups, "doc_id", "left")

@@ -83,6 +83,39 @@ def test_likeness_estimates_the_overlap_with_edited_and_next_text(spark):
     assert got[0]["fingerprint"] == got[3 * 60]["fingerprint"]  # equal texts
 
 
+def test_minhash_groups_are_those_of_all_pairs(spark):
+    texts = invented_texts()
+    base = texts[3] + " " + texts[5] + " " + texts[7]
+    # Made-up chain: each text changes one more word, so its ends are less alike than neighbours.
+    words = base.split()
+    texts += [" ".join(words[:i] + ["new"] * 2 + words[i + 2 :]) for i in range(0, 60, 3)]
+    texts += [" ".join(["new"] * i + words[i:]) for i in range(0, len(words) // 2, 4)] + [base, base]
+
+    def shingles(text):
+        found = (text or "").split()
+        return {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))}
+
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            common = len(sets[i] & sets[j])
+            if common >= 0.8 * (len(sets[i]) + len(sets[j]) - common) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) < len(texts) - 40
+    for part_bytes in (1 << 24, 4000):  # whole groups, and groups compared in parts
+        got = minhash.near_duplicates(table(spark, texts), part_bytes=part_bytes).collect()
+        assert {r["doc_id"]: r["group_id"] for r in got} == {3 * i: 3 * g for i, g in enumerate(group)}
+
+
+def test_minhash_groups_of_odd_rows(spark):
+    rows = [(None, "a b", "x"), (4, "a b", "x"), (4, "a b", "x"), (5, None, "x"), (6, " ", "x"), (None, "z", "x")]
+    got = minhash.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r["doc_id"] or 0, r["group_id"] or 0) for r in got) == [(0, 0), (0, 4), (4, 4), (4, 4), (5, 5), (6, 5)]
+    assert minhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
 def test_minhash_of_rows_without_ids_and_of_one_row(spark):
     one = minhash.compare_with_next(spark.createDataFrame([(5, "some text", "x")], SCHEMA)).collect()
     assert [(r["doc_id"], r["near_next"]) for r in one] == [(5, 1.0)]
