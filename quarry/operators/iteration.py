@@ -39,4 +39,4 @@ def materialize(
     path = fresh_dir(spark, label)
     df, obs = _observed(df, label, metrics)
     df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.parquet(path), (dict(obs.get) if obs else {})
+    return spark.read.schema(df.schema).parquet(path), (dict(obs.get) if obs else {})

@@ -23,6 +23,7 @@ from quarry.functions.pgn import (
     classify_result,
     is_tag_line,
     pgn_date,
+    pgn_time_seconds,
     tag_int,
     tag_name,
     tag_value,
@@ -38,7 +39,7 @@ GAME_KEY = ["file_name", "line_no"]
 
 
 def _tag(tags: Column, name: str) -> Column:
-    return F.try_element_at(tags, F.lit(name))
+    return F.nullif(F.try_element_at(tags, F.lit(name)), F.lit(""))
 
 
 def tagged_lines(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
@@ -81,13 +82,13 @@ def _first_per_name(entries: Column) -> Column:
 def parse_games(lines: DataFrame, keep_tag_stats: bool = False, names: Sequence[str] = ()) -> DataFrame:
     """pgn_lines -> games: file_name, line_no, game_no, white, black, result,
     ply_count, tags. A repeated tag keeps its first value; empty values are
-    NULL. With ``keep_tag_stats`` also ``tag_lines`` and ``distinct_tags``.
+    empty text in ``tags`` and NULL in the columns. With ``keep_tag_stats`` also ``tag_lines`` and ``distinct_tags``.
 
     A report that needs few tags passes their ``names``: other tags are then
     never shuffled, and their columns are NULL."""
     g = game_entries(lines, names).withColumn("_first", _first_per_name(F.col("entries")))
     tags = F.map_from_arrays(
-        F.transform(F.col("_first"), lambda x: x["name"]), F.transform(F.col("_first"), lambda x: x["value"])
+        F.transform(F.col("_first"), lambda x: x["name"]), F.transform(F.col("_first"), lambda x: F.coalesce(x["value"], F.lit("")))
     )
     g = g.withColumn("tags", tags)
     out = [
@@ -212,10 +213,9 @@ def ply_percent_text(distribution: DataFrame) -> DataFrame:
 # Validation and profiles
 
 
-def pgn_rejects(games_with_stats: DataFrame) -> DataFrame:
-    """Games unfit for the reports, with the first check each fails."""
-    g = games_with_stats
-    reason = (
+def reject_reason() -> Column:
+    """The first check a game parsed with ``keep_tag_stats`` fails, or NULL."""
+    return (
         F.when(F.col("white").isNull(), "no_white")
         .when(F.col("black").isNull(), "no_black")
         .when(F.col("result").isNull(), "no_result")
@@ -224,7 +224,35 @@ def pgn_rejects(games_with_stats: DataFrame) -> DataFrame:
         .when(F.col("ply_count").isNull(), "bad_plycount")
         .when(F.col("tag_lines") > F.col("distinct_tags"), "repeated_tag")
     )
-    return g.select("file_name", "line_no", "game_no", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def pgn_rejects(games_with_stats: DataFrame) -> DataFrame:
+    """Games unfit for the reports, with the first check each fails."""
+    found = games_with_stats.select("file_name", "line_no", "game_no", reject_reason().alias("reason"))
+    return found.where(F.col("reason").isNotNull())
+
+
+def master_games(lines: DataFrame) -> DataFrame:
+    """One typed row per valid game. Of several uploads with the same game
+    number the earliest stays (by file time, then file name, then line);
+    games without a number all stay."""
+    parsed = parse_games(lines, keep_tag_stats=True)
+    elo = [tag_int(_tag(F.col("tags"), f"{side}Elo")).alias(f"{side.lower()}_elo") for side in ("White", "Black")]
+    day, time = pgn_date(_tag(F.col("tags"), "Date")), _tag(F.col("tags"), "Time")
+    played = F.when(
+        pgn_time_seconds(time).isNotNull(), F.to_timestamp_ntz(F.concat_ws(" ", day.cast("string"), time))
+    )
+    kept = parsed.where(reject_reason().isNull()).select(
+        "file_name", "line_no", "game_no", "white", "black", "result", "ply_count", *elo,
+        F.when(day.isNotNull(), played).alias("played"),
+    )
+    times = lines.groupBy("file_name").agg(F.min("file_mtime").alias("file_mtime"))
+    columns = kept.columns
+    order = F.struct("file_mtime", "file_name", "line_no")
+    # Games without a number are their own groups.
+    own = F.when(F.col("game_no").isNull(), F.struct("file_name", "line_no"))
+    ranked = kept.join(times, "file_name").groupBy("game_no", own.alias("own"))
+    return ranked.agg(F.min_by(F.struct(*columns), order).alias("game")).select("game.*")
 
 
 def tag_coverage(lines: DataFrame) -> DataFrame:
@@ -554,6 +582,13 @@ def pgn_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(pgn_rejects(parse_games(_lines(spark, folder), keep_tag_stats=True)), _fresh(spark, "pgn_rejects"))
 
 
+def master_games_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the master table: each valid game of the archive once."""
+    from quarry.sources.export import save_table
+
+    return save_table(master_games(_lines(spark, folder)), _fresh(spark, "master_games"))
+
+
 def games_per_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return games_per_month(games_table(spark, folder, "Date", "Result"))
 
@@ -660,7 +695,7 @@ ft AS (
 ),
 gt AS (
   SELECT file_name, game_line,
-         map_from_entries(list(struct_pack(k := name, v := val))) AS tags,
+         map_from_entries(list(struct_pack(k := name, v := coalesce(val, '')))) AS tags,
          max(CASE WHEN name = 'GameId' THEN val END) AS t_gameid,
          max(CASE WHEN name = 'White' THEN val END) AS white,
          max(CASE WHEN name = 'Black' THEN val END) AS black,
@@ -668,6 +703,7 @@ gt AS (
          max(CASE WHEN name = 'PlyCount' THEN val END) AS t_plycount,
          bool_or(name = 'PlyCount') AS has_plycount,
          max(CASE WHEN name = 'Date' THEN val END) AS t_date,
+         max(CASE WHEN name = 'Time' THEN val END) AS t_time,
          max(CASE WHEN name = 'ECO' THEN val END) AS eco,
          max(CASE WHEN name = 'TimeControl' THEN val END) AS time_control,
          max(CASE WHEN name = 'WhiteElo' THEN val END) AS t_welo,
@@ -681,7 +717,7 @@ games AS (
   SELECT s.file_name, s.line_no, {_int_sql("t_gameid", "BIGINT")} AS game_no, white, black, result,
          {_int_sql("t_plycount", "INTEGER")} AS ply_count, tags,
          coalesce(has_plycount, false) AS has_plycount, coalesce(repeated, false) AS repeated,
-         {_date_sql("t_date")} AS day, eco, time_control,
+         {_date_sql("t_date")} AS day, t_time, eco, time_control,
          {_int_sql("t_welo", "INTEGER")} AS welo, {_int_sql("t_belo", "INTEGER")} AS belo, t_wcomp, t_bcomp,
          CASE WHEN result IS NULL THEN NULL WHEN starts_with(result, '0') THEN 'Black'
               WHEN starts_with(result, '1-') THEN 'White' WHEN starts_with(result, '1/') THEN 'Draw' END AS outcome,
@@ -765,6 +801,19 @@ r AS (
 SELECT * FROM r WHERE reason IS NOT NULL
 """
 
+MASTER_GAMES_SQL = f"""
+WITH {GAMES_SQL},
+valid AS (
+  SELECT g.*, row_number() OVER (PARTITION BY game_no ORDER BY m.file_mtime, file_name, line_no) AS copy
+  FROM games g JOIN (SELECT file_name, min(file_mtime) AS file_mtime FROM pgn_lines GROUP BY file_name) m USING (file_name)
+  WHERE white IS NOT NULL AND black IS NOT NULL AND result IN ('1-0', '0-1', '1/2-1/2', '*')
+        AND ply_count IS NOT NULL AND NOT repeated)
+SELECT file_name, line_no, game_no, white, black, result, ply_count, welo AS white_elo, belo AS black_elo,
+       CASE WHEN regexp_matches(t_time, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$')
+            THEN day + CAST(t_time AS TIME) END AS played
+FROM valid WHERE copy = 1 OR game_no IS NULL
+"""
+
 _COUNTS_SQL = """count(*) AS games, count_if(outcome = 'White') AS white_wins,
        count_if(outcome = 'Black') AS black_wins, count_if(outcome = 'Draw') AS draws"""
 

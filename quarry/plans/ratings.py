@@ -12,6 +12,7 @@ copy.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pandas as pd
 
@@ -25,7 +26,7 @@ from quarry.session import fresh_dir
 
 
 def _tag(name: str) -> Column:
-    return F.try_element_at(F.col("tags"), F.lit(name))
+    return F.nullif(F.try_element_at(F.col("tags"), F.lit(name)), F.lit(""))
 
 
 def played_games(games: DataFrame) -> DataFrame:
@@ -329,7 +330,7 @@ def replay_ratings(
 
     def finals_after(first: int) -> DataFrame:
         return (
-            spark.read.parquet(outputs)
+            spark.read.schema(f"{SLICE_SCHEMA}, slice int").parquet(outputs)
             .where((F.col("slice") >= first) & F.col("month").isNull())
             .select("player", "games", "rating")
         )
@@ -352,7 +353,7 @@ def replay_ratings(
     # A month that spans two slices has a row in each; the later one has
     # more games.
     history = (
-        spark.read.parquet(outputs)
+        spark.read.schema(f"{SLICE_SCHEMA}, slice int").parquet(outputs)
         .where(F.col("month").isNotNull())
         .groupBy("player", "month")
         .agg(F.max("games").alias("games"), F.max_by("rating", "games").alias("rating"))
@@ -385,6 +386,83 @@ def rating_replay_job(spark: SparkSession, folder: str) -> DataFrame:
     return rating_replay(games_table(spark, folder, "White", "Black", "Result", "Date", "Time"))
 
 
+# --------------------------------------------------------------------------
+# Monthly rating list
+
+FIRST_RATING, FIRST_DEVIATION = 1500.0, 350.0
+VARIANCE_PER_MONTH = 1200.0  # what a month without games adds to a squared deviation
+Q = math.log(10.0) / 400.0
+
+
+def monthly_ratings(games: DataFrame) -> DataFrame:
+    """Each player's games, rating and deviation after every month they played:
+    player, month (``YYYY-MM``), games, rating, deviation.
+
+    All games of a month are rated together from the values before it, by the
+    Glicko rule, so a month is one parallel pass whatever its number of games.
+    Only the months run one after another. Each writes the values of all
+    players so far, which also hold that month's part of the list. Games with
+    an invalid date, an uncounted result, a missing player or one player on
+    both sides are left out.
+    """
+    day = pgn_date(_tag("Date"))
+    counted = played_games(games).where(F.col("outcome").isNotNull() & day.isNotNull())
+    month = (F.year(day) * 12 + F.month(day) - 1).alias("month")
+    score = white_score(F.col("outcome"))
+    white = F.struct(F.col("white").alias("player"), F.col("black").alias("other"), score.alias("score"))
+    black = F.struct(F.col("black").alias("player"), F.col("white").alias("other"), (F.lit(1.0) - score).alias("score"))
+    pairs = counted.select(month, F.inline(F.array(white, black))).groupBy("month", "player", "other")
+    stored, _ = materialize(
+        pairs.agg(F.count("*").alias("n"), F.sum("score").alias("score")), "monthly-pairs", partition_by=["month"]
+    )
+    months = [row["month"] for row in stored.select("month").distinct().orderBy("month").collect()]
+    values = games.sparkSession.createDataFrame(
+        [], "player string, last int, games bigint, rating double, deviation double"
+    )
+    lists = [values]
+    for now in months:
+        played = stored.where(F.col("month") == now).drop("month")
+        idle = F.lit(VARIANCE_PER_MONTH) * (F.lit(now) - F.col("last"))
+        before = played.select("player").distinct().join(values, "player", "left").select(
+            "player",
+            F.coalesce("rating", F.lit(FIRST_RATING)).alias("r"),
+            F.coalesce(F.least(F.lit(FIRST_DEVIATION), F.sqrt(F.col("deviation") ** 2 + idle)), F.lit(FIRST_DEVIATION)).alias("d"),
+        )
+        others = before.select(F.col("player").alias("other"), F.col("r").alias("r2"), F.col("d").alias("d2"))
+        g = F.lit(1.0) / F.sqrt(F.lit(1.0) + F.lit(3.0 * (Q / math.pi) ** 2) * F.col("d2") ** 2)
+        expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), F.col("g") * (F.col("r2") - F.col("r")) / F.lit(400.0)))
+        rated = (
+            played.join(others, "other")
+            .join(before, "player")
+            .withColumn("g", g)
+            .withColumn("e", expected)
+            .groupBy("player", "r", "d")
+            .agg(
+                F.sum("n").alias("games"),
+                F.sum(F.col("n") * F.col("g") ** 2 * F.col("e") * (1 - F.col("e"))).alias("weight"),
+                F.sum(F.col("g") * (F.col("score") - F.col("n") * F.col("e"))).alias("gain"),
+            )
+        )
+        variance = F.lit(1.0) / (F.lit(1.0) / F.col("d") ** 2 + F.lit(Q**2) * F.col("weight"))
+        after = rated.select(
+            "player",
+            F.lit(now).alias("last"),
+            "games",
+            (F.col("r") + F.lit(Q) * variance * F.col("gain")).alias("rating"),
+            F.sqrt(variance).alias("deviation"),
+        )
+        values, _ = materialize(
+            values.join(after.select("player"), "player", "left_anti").unionByName(after), f"ratings-{now}"
+        )
+        lists.append(values.where(F.col("last") == now))
+    name = F.format_string("%04d-%02d", F.floor(F.col("last") / 12), F.col("last") % 12 + 1)
+    return reduce(DataFrame.unionByName, lists).select("player", name.alias("month"), "games", "rating", "deviation")
+
+
+def monthly_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_ratings(games_table(spark, folder, "White", "Black", "Result", "Date"))
+
+
 # --------------------------------------------------------------------------
 # White's expected score from pre-game tags
 

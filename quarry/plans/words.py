@@ -7,7 +7,7 @@ feed; case, punctuation and accents are kept and tokens compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import bound_string, tokens
@@ -33,6 +33,20 @@ def frequency_order(counts: DataFrame) -> DataFrame:
     return with_position(counts, "n", ascending=False, tiebreak=["word"])
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best characterise each file: file_name, rank, word,
+    n, files, score. A word scores its occurrences in the file times the log of
+    how many files there are per file that has it; ties go to the smaller word."""
+    counts = lines.select("file_name", F.explode(tokens(F.col("value"))).alias("word"))
+    counts = counts.groupBy("file_name", "word").agg(F.count("*").alias("n"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("files"))
+    total = lines.agg(F.count_distinct("file_name")).scalar()
+    score = F.round(F.col("n") * F.log(total / F.col("files")), 6)
+    best = Window.partitionBy("file_name").orderBy(F.col("score").desc(), "word")
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= k).select("file_name", "rank", "word", "n", "files", "score")
+
+
 def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent words with their share of all tokens."""
     total = counts.agg(F.sum("n")).scalar()
@@ -109,6 +123,10 @@ def top_words_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_words(word_count(_lines(spark, folder)))
 
 
+def file_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    return file_keywords(_lines(spark, folder))
+
+
 def words_per_file_job(spark: SparkSession, folder: str) -> DataFrame:
     return words_per_file(_lines(spark, folder))
 
@@ -143,6 +161,17 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word,
 FROM wc ORDER BY n DESC, word LIMIT 100
 """
 
+FILE_KEYWORDS_SQL = f"""
+WITH fw AS (SELECT file_name, word, count(*) AS n
+            FROM (SELECT file_name, unnest({_TOKENS_SQL}) AS word FROM corpus_lines) GROUP BY ALL),
+w AS (SELECT word, count(*) AS files FROM fw GROUP BY word),
+s AS (SELECT file_name, word, n, files,
+             round(n * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / files), 6) AS score
+      FROM fw JOIN w USING (word)),
+r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank FROM s)
+SELECT file_name, CAST(rank AS INTEGER) AS rank, word, n, files, score FROM r WHERE rank <= 10
+"""
+
 WORDS_PER_FILE_SQL = f"""
 WITH t AS (SELECT file_name, {_TOKENS_SQL} AS t FROM corpus_lines),
 a AS (SELECT file_name, count(*) AS lines, count_if(len(t) = 0) AS empty_lines, CAST(sum(len(t)) AS BIGINT) AS tokens

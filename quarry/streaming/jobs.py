@@ -12,7 +12,15 @@ from pyspark.sql import types as T
 from quarry.functions.text import tokens
 from quarry.plans.games import games_per_month, parse_games
 from quarry.sources.csv import parse_lines, rejected_rows, typed_rows
-from quarry.streaming.landing import BATCH_COLUMN, batch_path, landed_files, read_batches, run_until_caught_up
+from quarry.streaming.landing import (
+    BATCH_COLUMN,
+    batch_path,
+    ensure_batches,
+    landed_files,
+    publish,
+    read_batches,
+    run_until_caught_up,
+)
 
 PGN_LINES_SCHEMA = T.StructType(
     [
@@ -53,6 +61,7 @@ def _start(stream, checkpoint: str, sink):
 
 def pgn_games_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Parse landed archive files into the games table, one folder per batch."""
+    ensure_batches(spark, table, parse_games(spark.createDataFrame([], PGN_LINES_SCHEMA)).schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parse_games(batch).write.mode("overwrite").parquet(batch_path(table, batch_id))
@@ -66,39 +75,40 @@ def pgn_games_stream(spark: SparkSession, landing: str, table: str, checkpoint:
 
 
 def outcome_counts_stream(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, changes: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Per-month game and outcome counts, kept current as files land.
 
-    Each batch writes the counts of its own games per month; a late game adds
-    to its own month's row whenever it arrives. The table's current counts
-    are the sums over all batches (a few rows per month and batch).
+    Each batch writes the counts of its own games per month to the folder
+    ``changes``; a late game adds to its own month whenever it arrives. After
+    every run the catalog table ``table`` holds one row per month.
     """
+    ensure_batches(spark, changes, games_per_month(parse_games(spark.createDataFrame([], PGN_LINES_SCHEMA))).schema)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        games_per_month(parse_games(batch)).write.mode("overwrite").parquet(batch_path(table, batch_id))
+        games_per_month(parse_games(batch)).write.mode("overwrite").parquet(batch_path(changes, batch_id))
 
     run_until_caught_up(_start(landed_files(spark, landing, PGN_LINES_SCHEMA, files_per_batch), checkpoint, sink))
-    return monthly_counts(spark, table)
-
-
-def monthly_counts(spark: SparkSession, table: str) -> DataFrame:
-    deltas = read_batches(spark, table)
-    return deltas.groupBy("month").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
+    totals = [F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
+    return publish(spark, table, read_batches(spark, changes).groupBy("month").agg(*totals))
 
 
 # --------------------------------------------------------------------------
 # Running word counts
 
 
-def word_count_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Running token counts: the totals live in the state store; each batch
-    writes the words it changed with their new totals."""
+def word_count_stream(
+    spark: SparkSession, landing: str, changes: str, table: str, checkpoint: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Running token counts. The totals live in the state store; each batch
+    writes the words it changed with their new totals to the folder
+    ``changes``. After every run the catalog table ``table`` holds one row per word."""
+    ensure_batches(spark, changes, T.StructType().add("word", "string").add("n", "long"))
     lines = landed_files(spark, landing, CORPUS_LINES_SCHEMA, files_per_batch)
     counts = lines.select(F.explode(tokens(F.col("value"))).alias("word")).groupBy("word").count()
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select("word", F.col("count").alias("n")).write.mode("overwrite").parquet(batch_path(table, batch_id))
+        batch.select("word", F.col("count").alias("n")).write.mode("overwrite").parquet(batch_path(changes, batch_id))
 
     query = (
         counts.writeStream.outputMode("update")
@@ -108,13 +118,8 @@ def word_count_stream(spark: SparkSession, landing: str, table: str, checkpoint:
         .start()
     )
     run_until_caught_up(query)
-    return current_word_counts(spark, table)
-
-
-def current_word_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Latest total of every word: the value from its most recent batch."""
-    updates = read_batches(spark, table)
-    return updates.groupBy("word").agg(F.max_by("n", BATCH_COLUMN).alias("n"))
+    latest = read_batches(spark, changes).groupBy("word").agg(F.max_by("n", BATCH_COLUMN).alias("n"))
+    return publish(spark, table, latest)
 
 
 # --------------------------------------------------------------------------
@@ -133,6 +138,8 @@ def csv_ingest_stream(
     """Load landed CSV line files: typed rows to ``table``, bad lines with
     their reason to ``rejects``; both keyed by batch for exactly-once."""
 
+    ensure_batches(spark, table, typed_rows(parse_lines(spark.createDataFrame([], CSV_LINES_SCHEMA), types), types).schema)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch, types).persist()
         try:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import types as T
 
+from quarry.operators.tables import create_table
+from quarry.session import fresh_dir
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -29,6 +32,23 @@ def run_until_caught_up(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def ensure_batches(spark: SparkSession, table: str, schema: T.StructType) -> None:
+    """Give a table of batches an empty first one, so it can be read before anything has landed."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(batch_path(table, -1))
+
+
+def publish(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Make ``rows`` the whole content of the catalog table ``name``. They are
+    written to a new folder first, so readers see the old or the new content."""
+    path = fresh_dir(spark, name)
+    if not spark.catalog.tableExists(name):
+        return create_table(spark, name, rows, path)
+    rows.write.parquet(path)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """All batch outputs of a table, with their ``batch_id``."""
     return spark.read.parquet(table)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -231,3 +232,41 @@ def test_result_model_beats_the_constant(spark):
     reloaded = PipelineModel.load(model_dir)
     again = ratings.score_games(reloaded, test)
     assert again.join(pred, ["file_name", "line_no"]).where(F.abs(again["p_white"] - pred["p_white"]) > 1e-12).count() == 0
+
+
+def test_monthly_ratings_follow_the_rule_month_by_month(spark):
+    # Invented games over months with a gap; the last three do not count.
+    draw = random.Random(8)
+    rows = []
+    for month in ("2015.01", "2015.02", "2015.07", "2016.01"):
+        for _ in range(12):
+            w, b = draw.sample("abcdef", 2)
+            rows.append((w, b, draw.choice(["1-0", "0-1", "1/2-1/2"]), f"{month}.{draw.randint(10, 28)}"))
+    odd = [("a", "a", "1-0", "2015.01.01"), (None, "b", "1-0", "2015.01.01"), ("a", "b", "*", "2015.01.01")]
+    schema = "white string, black string, result string, day string"
+    table = spark.createDataFrame(rows + odd, schema).withColumn("tags", F.create_map(F.lit("Date"), "day"))
+
+    q, values, want = math.log(10) / 400, {}, {}
+    for month in sorted({r[3][:7] for r in rows}):
+        now = int(month[:4]) * 12 + int(month[5:])
+        sides = [(w, b, {"1": 1.0, "0": 0.0}[r[0]] if r[1] == "-" else 0.5) for w, b, r, d in rows if d[:7] == month]
+        sides += [(b, w, 1 - s) for w, b, s in sides]
+        before = {}
+        for p in {s[0] for s in sides}:
+            r, d, last = values.get(p, (1500.0, 350.0, now))
+            before[p] = r, min(350.0, math.sqrt(d * d + 1200 * (now - last)))
+        for p, (r, d) in before.items():
+            weight = gain = n = 0.0
+            for _, other, s in (x for x in sides if x[0] == p):
+                r2, d2 = before[other]
+                g = 1 / math.sqrt(1 + 3 * (q * d2 / math.pi) ** 2)
+                e = 1 / (1 + 10 ** (g * (r2 - r) / 400))
+                weight, gain, n = weight + g * g * e * (1 - e), gain + g * (s - e), n + 1
+            new = 1 / (1 / d**2 + q * q * weight)
+            values[p] = r + q * new * gain, math.sqrt(new), now
+            want[p, month.replace(".", "-")] = n, *values[p][:2]
+    got = {(r["player"], r["month"]): (r["games"], r["rating"], r["deviation"]) for r in ratings.monthly_ratings(table).collect()}
+    assert got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key] == pytest.approx(row, abs=1e-6)
+    assert ratings.monthly_ratings(table.limit(0)).count() == 0

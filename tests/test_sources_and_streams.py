@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.tables import create_table, delete_rows, insert_rows
-from quarry.plans import words
+from quarry.plans import text_folders, words
 from quarry.sources.tables import load_table
 from quarry.sources.text import read_lines, read_records
 from quarry.streaming import jobs
@@ -109,17 +109,80 @@ def test_heavy_hitters_bounds(spark, folder):
         assert abs(est - exact[w]) <= 0.0001 * total
 
 
-def test_word_count_stream_survives_restart(spark):
+def _landed_corpus(spark, root):
+    # Invented corpus files, landed as one Parquet file each.
+    rows = [(f"doc{i}.txt", n, f"w{i % 3} common  x{n}\tcommon") for i in range(6) for n in range(i + 1)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+
+    def land(docs, wave):
+        df.where(F.col("file_name").isin([f"doc{i}.txt" for i in docs])).repartition("file_name").write.parquet(
+            os.path.join(root, "landing", wave)
+        )
+
+    return land, dict(Counter(t for _, _, v in rows for t in v.split()))
+
+
+def test_word_count_stream_survives_stops_and_failures(spark, monkeypatch):
     root = _scratch(spark)
     landing, out, cp = (os.path.join(root, p) for p in ("landing", "out", "cp"))
-    # Invented corpus files; the last ones land after the first run stops.
-    files = {f"doc{i}.txt": [f"w{i % 3} common  x{j}\tcommon" for j in range(i + 1)] + [""] for i in range(6)}
-    rows = [(f, n, v) for f, lines in files.items() for n, v in enumerate(lines)]
-    df = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
-    first = [f for f in files if int(f[3]) < 3]
-    df.where(F.col("file_name").isin(first)).repartition("file_name").write.parquet(os.path.join(landing, "wave-1"))
-    jobs.word_count_stream(spark, landing, out, cp, 1)
-    df.where(~F.col("file_name").isin(first)).repartition("file_name").write.parquet(os.path.join(landing, "wave-2"))
-    got = {r["word"]: r["n"] for r in jobs.word_count_stream(spark, landing, out, cp, 1).collect()}
-    want = Counter(t for _, _, v in rows for t in v.split())
-    assert got == dict(want)
+    name = "words_" + os.path.basename(root).replace("-", "_")
+    os.mkdir(landing)
+    assert jobs.word_count_stream(spark, landing, out, name, cp, 1).count() == 0
+    land, want = _landed_corpus(spark, root)
+    land(range(3), "wave-1")
+    jobs.word_count_stream(spark, landing, out, name, cp, 1)
+    land(range(3, 6), "wave-2")
+    real = jobs.batch_path
+
+    def fails_half_way(table, batch_id):
+        # Made up for the test: a part of the batch is written, then the disk goes.
+        spark.createDataFrame([("common", 999)], "word string, n bigint").write.parquet(real(table, batch_id))
+        raise OSError("disk gone")
+
+    monkeypatch.setattr(jobs, "batch_path", fails_half_way)
+    with pytest.raises(Exception, match="disk gone"):
+        jobs.word_count_stream(spark, landing, out, name, cp, 1)
+    monkeypatch.setattr(jobs, "batch_path", real)
+    jobs.word_count_stream(spark, landing, out, name, cp, 1)
+    stored = spark.table(name).collect()
+    assert len(stored) == len(want) and {r["word"]: r["n"] for r in stored} == want
+
+
+def test_archive_reports_from_files_in_small_splits(spark):
+    folder = _scratch(spark)
+    # Invented games; one file has CRLF endings.
+    games = [("Ann B", "Cy", "1-0", 40), ("Cy", "Ann B", "1/2-1/2", 40), ("Cy", "Di", "0-1", 7), ("Di", "Cy", "*", "")]
+    for name, end in (("a.pgn", "\n"), ("b.pgn", "\r\n")):
+        text = "".join(
+            f'[Event "x"]\n[White "{w}"]\n[Black "{b}"]\n[Result "{r}"]\n[PlyCount "{p}"]\n\n1. e4 {r}\n\n' for w, b, r, p in games
+        )
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text.replace("\n", end))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "90")
+    try:
+        got = text_folders.archive_reports(spark, folder, os.path.join(_scratch(spark), "out")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    lines = {name: [r["line"] for r in got if r["report"] == name] for name in ("outcomes", "players", "plies")}
+    assert sorted(lines["outcomes"]) == ["Black\t2 0.3333", "Draw\t2 0.3333", "White\t2 0.3333"]
+    assert sorted(lines["players"]) == [
+        "Ann B Black 0 0 1\t",
+        "Ann B White 1 0 0\t",
+        "Cy Black 0 0.5 0.5\t",
+        "Cy White 0 0.5 0.5\t",
+        "Di Black 1 0 0\t",
+        "Di White 0 0 1\t",
+    ]
+    assert lines["plies"] == ["40\t66.6667%", "7\t33.3333%"]
+
+
+def test_csv_files_load_and_bad_lines_are_kept_apart(spark):
+    folder, out = _scratch(spark), _scratch(spark)
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write("c0,c1\r\n1, 2\r\n1,2\n3,x\n4\n5,6")
+    rejects = os.path.join(out, "rejects")
+    got = text_folders.load_csv_files(spark, folder, ["int", "int"], os.path.join(out, "table"), rejects)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 2), (1, 2), (5, 6)]
+    reasons = Counter(r["reason"] for r in spark.read.parquet(rejects).collect())
+    assert reasons == {"bad_int": 2, "field_count": 1}
