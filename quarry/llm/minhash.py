@@ -104,6 +104,17 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).mean(axis=1)
 
 
+def _pack(text: str) -> bytes:
+    """A text compressed for the shuffle, after its length in bytes."""
+    data = text.encode()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes) -> str:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], size, codec="zstd", asbytes=True).decode() if size else ""
+
+
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text with its edited form and with the next text of its bucket."""
     names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
@@ -130,7 +141,8 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
     for batch in batches:
         for row in zip(*batch.columns, strict=True):
-            rows.append(tuple(x.as_py() for x in row))
+            *place, text = (x.as_py() for x in row)
+            rows.append((*place, _unpack(text)))
             size += len(rows[-1][3])
             if size >= BATCH_CHARS and len(rows) > 1:
                 yield flush(rows)
@@ -147,14 +159,20 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     one following the last. Returns (id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next), the last two being the
     likeness to the edited and to the next text. A null text counts as empty.
-    Rows of equal id follow each other in order of text; rows without an id
-    come last. Other columns are ignored.
+    Rows of equal id follow each other in a fixed order that depends on their
+    texts; rows without an id come last. Other columns are ignored.
 
     Ids are cut into ranges at values that occur, so the first text of a range
     can also be sent to the range before it, and each text moves once.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+    @F.pandas_udf("binary")
+    def packed(texts):
+        return texts.map(_pack)
+
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), packed(text).alias("text"))
     ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shares = F.array(*[F.lit(i / ranges) for i in range(ranges)])
     cuts = rows.agg(F.percentile_approx("id", shares, F.lit(20 * ranges)), F.min("id")).first()
@@ -301,10 +319,10 @@ def near_duplicates(
     schema = f"id {texts.schema['id'].dataType.simpleString()}, node long, fingerprint binary"
     prints, _ = materialize(texts.mapInArrow(_signed_rows, schema), "minhashes")
 
-    distinct = prints.groupBy("node").agg(F.first("fingerprint").alias("data"))
+    distinct, _ = materialize(prints.groupBy("node").agg(F.first("fingerprint").alias("data")), "distinct-minhashes")
     width = 2 * BAND_VALUES
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("data", 1 + i * width, width)) for i in range(BANDS)])
-    banded, _ = materialize(distinct.select("node", F.explode(bands).alias("group")), "bands")
+    banded = distinct.select("node", F.explode(bands).alias("group"))
     held = [F.count("*").alias("size"), F.min("node").alias("low"), F.bit_xor(F.xxhash64("node")).alias("mark")]
     buckets = banded.groupBy("group").agg(*held).where("size > 1").groupBy("size", "low", "mark").agg(F.min("group").alias("group"))
     candidates = banded.join(buckets.select("group"), "group").join(distinct, "node").select("group", "node", "data")
