@@ -117,7 +117,7 @@ def _unpack(data: bytes) -> str:
 
 def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each text with its edited form and with the next text of its bucket."""
-    names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "group_id"]
 
     def flush(rows: list[tuple]) -> pa.RecordBatch:
         pairs = [(a, b) for a, b in zip(rows, rows[1:], strict=False) if a[0] == b[0] and not a[1]]
@@ -134,15 +134,19 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array([x.tobytes().hex() for x in changed], pa.string()),
             pa.array(likeness(own, changed), pa.float64()),
             pa.array(likeness(own, after), pa.float64()),
+            pa.array([a[4] for a, _ in pairs], pa.int64()),
         ]
         return pa.RecordBatch.from_arrays(columns, names=names)
 
     rows: list[tuple] = []
-    size = 0
+    size, grouped, group = 0, None, None
     for batch in batches:
         for row in zip(*batch.columns, strict=True):
-            *place, text = (x.as_py() for x in row)
-            rows.append((*place, _unpack(text)))
+            *place, group_id, text = (x.as_py() for x in row)
+            if text is None:  # tells the group of the texts with this id, which follow
+                grouped, group = place[2], group_id
+                continue
+            rows.append((*place, _unpack(text), group if place[2] == grouped else None))
             size += len(rows[-1][3])
             if size >= BATCH_CHARS and len(rows) > 1:
                 yield flush(rows)
@@ -151,7 +155,9 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush(rows)
 
 
-def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def compare_with_next(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups: DataFrame | None = None
+) -> DataFrame:
     """Fingerprint every text and an edited form of it, and compare them.
 
     The edited form replaces the last half of a text (rounded down) by as many
@@ -162,6 +168,9 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Rows of equal id follow each other in a fixed order that depends on their
     texts; rows without an id come last. Other columns are ignored.
 
+    ``groups`` may give a group_id for ids, one row each, which is then added as
+    a last column. It travels to the texts, so the wide result is not joined.
+
     Ids are cut into ranges at values that occur, so the first text of a range
     can also be sent to the range before it, and each text moves once.
     """
@@ -172,7 +181,8 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return texts.map(_pack)
 
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), packed(text).alias("text"))
+    no_group = F.lit(None).cast("long").alias("group_id")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), no_group, packed(text).alias("text"))
     ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     shares = F.array(*[F.lit(i / ranges) for i in range(ranges)])
     cuts = rows.agg(F.percentile_approx("id", shares, F.lit(20 * ranges)), F.min("id")).first()
@@ -193,17 +203,23 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     if cuts[1] is None:  # no row has an id: one order by text, starting over at its end
         first = rows.orderBy("text").limit(1)
-        own = rows.select(F.lit(0).alias("bucket"), F.lit(False).alias("guest"), F.lit(False).alias("wraps"), "id", "text")
-        placed = own.union(first.select(F.lit(0), F.lit(True), F.lit(True), "id", "text"))
+        own = rows.select(F.lit(0).alias("bucket"), F.lit(False).alias("guest"), F.lit(False).alias("wraps"), "id", "group_id", "text")
+        placed = own.union(first.select(F.lit(0), F.lit(True), F.lit(True), "id", "group_id", "text"))
     else:
-        placed = rows.select(F.explode(places("id")).alias("at"), "id", "text").select("at.*", "id", "text")
-    order = ["bucket", "wraps", F.col("id").asc_nulls_last(), "text"]
-    placed = placed.repartition("bucket").sortWithinPartitions(*order).select("bucket", "guest", "id", "text")
+        placed = rows.select(F.explode(places("id")).alias("at"), "id", "group_id", "text")
+        if groups is not None:
+            known = groups.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), "group_id")
+            known = known.select(F.get(places("id"), F.lit(0)).alias("at"), "id", "group_id", F.lit(None).cast("binary"))
+            placed = placed.union(known)
+        placed = placed.select("at.*", "id", "group_id", "text")
+    order = ["bucket", "wraps", F.col("id").asc_nulls_last(), F.col("text").asc_nulls_first()]
+    placed = placed.repartition("bucket").sortWithinPartitions(*order).select("bucket", "guest", "id", "group_id", "text")
     schema = (
         "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double"
+        "near_edited double, near_next double, group_id long"
     )
-    return placed.mapInArrow(_pair_up, schema).withColumnRenamed("id", id_col)
+    compared = placed.mapInArrow(_pair_up, schema).withColumnRenamed("id", id_col)
+    return compared if groups is not None else compared.drop("group_id")
 
 
 def _signed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -349,4 +365,4 @@ def compare_with_next_job(spark: SparkSession, folder: str) -> DataFrame:
     the next document, and the near-duplicate group of every document."""
     docs = load_table(spark, folder, "documents")
     groups = near_duplicates(docs).groupBy("doc_id").agg(F.min("group_id").alias("group_id"))
-    return compare_with_next(docs).join(groups, "doc_id", "left")
+    return compare_with_next(docs, groups=groups)

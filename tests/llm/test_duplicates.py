@@ -151,3 +151,13 @@ def test_passages_of_equal_ids_and_missing_ids(spark):
     got = passages.remove_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r["doc_id"] or 9, r["n_removed"]) for r in got) == [(1, 0), (1, 0), (2, 80), (9, 80)]
     assert passages.remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_groups_travel_to_their_texts(spark):
+    texts = invented_texts()
+    docs = table(spark, texts)
+    known = spark.createDataFrame([(3 * i, i) for i in range(0, len(texts), 2)] + [(None, 1)], "doc_id long, group_id long")
+    got = minhash.compare_with_next(docs, groups=known).collect()
+    assert {r["doc_id"]: r["group_id"] for r in got} == {3 * i: None if i % 2 else i for i in range(len(texts))}
+    plain = minhash.compare_with_next(docs).collect()
+    assert sorted(tuple(r)[:-1] for r in got) == sorted(tuple(r) for r in plain)
