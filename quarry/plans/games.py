@@ -257,11 +257,11 @@ def master_games(lines: DataFrame) -> DataFrame:
 
 def tag_coverage(lines: DataFrame) -> DataFrame:
     """Per tag name: games carrying it, games repeating it, share of all games."""
-    entries = game_entries(lines)
-    total = entries.agg(F.count(F.lit(1))).scalar()
+    v = F.col("value")
+    total = lines.where(v.startswith(GAME_START)).select(*GAME_KEY).distinct().agg(F.count(F.lit(1))).scalar()
     per_game = (
-        entries.select("file_name", "line_no", F.explode("entries").alias("e"))
-        .groupBy("file_name", "line_no", F.col("e.name").alias("tag"))
+        tagged_lines(lines).where(is_tag_line(v))
+        .groupBy("file_name", "game_line", tag_name(v).alias("tag"))
         .agg(F.count(F.lit(1)).alias("_k"))
     )
     per_tag = per_game.groupBy("tag").agg(
@@ -282,47 +282,35 @@ def file_profile(lines: DataFrame) -> DataFrame:
     )
 
 
-def record_texts(lines: DataFrame, games: DataFrame | None = None) -> DataFrame:
-    """Full record text of each game (lines joined by LF, trailing CR dropped).
-
-    With ``games`` given (file_name, line_no of start lines), only those
-    games' lines are gathered.
-    """
-    seg = assign_record_start(
-        lines.select("file_name", "line_no", strip_cr(F.col("value")).alias("value")),
-        F.col("value").startswith(GAME_START),
-        name="game_line",
-    ).where(F.col("game_line").isNotNull())
-    if games is not None:
-        keys = games.select("file_name", F.col("line_no").alias("game_line"))
-        seg = seg.join(keys, ["file_name", "game_line"], "left_semi")
-    return seg.groupBy("file_name", F.col("game_line").alias("line_no")).agg(
-        F.concat_ws(
-            "\n",
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "value"))), lambda x: x["value"]),
-        ).alias("text")
-    )
-
-
 def duplicate_games(lines: DataFrame) -> DataFrame:
     """Game numbers carried by two or more games: copies, files, and whether
     all copies' record texts are equal.
 
-    Only the duplicated games' texts are rebuilt, and each text is reduced to
-    its SHA-256 digest before the shuffle by game number, so the comparison
-    moves 32 bytes per copy instead of the whole record."""
-    games = parse_games(lines, names=["GameId"]).where(F.col("game_no").isNotNull()).select("file_name", "line_no", "game_no")
-    dup_nos = games.groupBy("game_no").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("game_no")
-    dups = games.join(dup_nos, "game_no", "left_semi")
-    digests = record_texts(lines, dups).select(*GAME_KEY, F.unhex(F.sha2(F.col("text"), 256)).alias("digest"))
+    Each line is reduced to a 16-byte digest in the scan and each game to the
+    digest of its lines, so no text is ever shuffled."""
+    v = strip_cr(F.col("value"))
+    digests = lines.select(
+        "file_name",
+        "line_no",
+        v.startswith(GAME_START).alias("starts"),
+        F.when(v.startswith('[GameId "'), F.struct(tag_value(v).alias("text"))).alias("number"),
+        F.unhex(F.md5(v)).alias("digest"),
+    )
+    cut = assign_record_start(digests, F.col("starts"), name="game_line").where(F.col("game_line").isNotNull())
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("line_no", "digest"))), lambda x: F.hex(x["digest"]))
+    games = cut.groupBy("file_name", "game_line").agg(
+        F.min_by("number.text", F.when(F.col("number").isNotNull(), F.col("line_no"))).alias("number"),
+        F.md5(F.array_join(in_order, "").cast("binary")).alias("digest"),
+    )
+    games = games.select(tag_int(F.col("number"), 64).alias("game_no"), "file_name", "digest").where(F.col("game_no").isNotNull())
     return (
-        dups.join(digests, GAME_KEY)
-        .groupBy("game_no")
+        games.groupBy("game_no")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("file_name").alias("files"),
             (F.min("digest") == F.max("digest")).alias("identical"),
         )
+        .where(F.col("copies") > 1)
     )
 
 

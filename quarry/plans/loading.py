@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numbers import ASCII_DIGITS, UNICODE_DIGITS
 from quarry.operators.joins import join
 from quarry.session import fresh_dir
-from quarry.sources.csv import declared_types, ingest, parse_lines, rejected_rows, typed_rows
+from quarry.sources.csv import declared_types, ingest, parse_lines, rejected_rows, typed_fields, typed_rows
 from quarry.sources.tables import load_table
 
 CSV_TABLES = ("readings", "members", "pairs")
@@ -45,17 +45,16 @@ def ingest_csv_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected line of the three tables, with its reason, written apart."""
+    """Every rejected line of the three tables, with its reason, written apart.
+    The lines are read once, each checked by the types of its own table."""
     from quarry.sources.export import save_table
 
-    parts = []
-    for t in CSV_TABLES:
-        parsed, _ = parsed_table(spark, folder, t)
-        parts.append(rejected_rows(parsed))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return save_table(out, fresh_dir(spark, "csv_rejects"))
+    columns = load_table(spark, folder, "csv_columns")
+    reasons = [
+        F.when(F.col("table_name") == t, typed_fields(F.col("value"), declared_types(columns, t))[1]) for t in CSV_TABLES
+    ]
+    checked = load_table(spark, folder, "csv_lines").withColumn("reject_reason", F.coalesce(*reasons))
+    return save_table(rejected_rows(checked), fresh_dir(spark, "csv_rejects"))
 
 
 def readings_key_stats(readings: DataFrame) -> DataFrame:
