@@ -30,10 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*COLUMNS)
+    """The document with the smallest id of each near-duplicate group. Rows
+    without an id are all kept, since nothing tells which of them to drop."""
+    first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")
+    later = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(first).where("NOT first")
+    return docs.join(later, "doc_id", "left_anti").select(*COLUMNS)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -20,3 +20,28 @@ def test_every_stage_keeps_the_columns_and_only_rows_it_got(spark):
         assert after and set(after) <= before and len(after) == len(set(after))
         if name != corpus_pipeline.STAGES[-1][0]:
             assert docs.columns == corpus_pipeline.COLUMNS
+
+
+@pytest.mark.parametrize("rows", [0, 6])
+def test_stages_take_rows_with_nulls_and_empty_tables(spark, rows):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    folder = data_dir()
+    schema = spark.read.parquet(f"{folder}/documents.parquet").select(*corpus_pipeline.COLUMNS).schema
+    # Made up for the test: a null in every column, an empty text and a long one.
+    made_up = [
+        (None, "a text without an id", "en", "web", 20),
+        (None, "a text without an id", "en", "web", 20),
+        (1, None, None, None, None),
+        (2, "", "en", "web", 0),
+        (3, "one long text " * 20_000, None, "web", 280_000),
+        (4, "reach me at a.b@example.org", "en", None, 27),
+    ]
+    docs = spark.createDataFrame(made_up[:rows], schema)
+    for name, stage in corpus_pipeline.STAGES:
+        kept, _ = corpus_pipeline.materialize(stage(spark, docs, folder), f"test-odd-{name}")
+        ids = sorted(r["doc_id"] or 0 for r in kept.collect())
+        if name in ("toxicity", "personal_data", "encoding"):
+            assert ids == [0, 0, 1, 2, 3, 4][:rows]
+        if name == "near_duplicates":  # texts without a word are alike
+            assert ids == [0, 0, 1, 3, 4][:rows]
