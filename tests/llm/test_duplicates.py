@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.accumulators import AccumulatorParam
 
 from quarry.llm import minhash, passages, simhash
 from quarry.llm.components import connected_components
@@ -11,6 +12,16 @@ from quarry.llm.components import connected_components
 SCHEMA = "doc_id long, text string, fingerprint string"
 
 
+class Largest(AccumulatorParam):
+    """Keeps the largest number added."""
+
+    def zero(self, value):
+        return 0
+
+    def addInPlace(self, a, b):
+        return max(a, b)
+
+
 def invented_texts():
     """Made up for the test: texts of few words, near copies and odd rows."""
     draw = random.Random(3)
@@ -145,6 +156,32 @@ def test_passages_of_earlier_documents_go(spark):
     assert [(r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got] == plain_removal(texts)
 
 
+def test_crowded_passages_are_dealt_string_by_string(spark):
+    texts = invented_texts()
+    got = passages.remove_repeated_passages(table(spark, texts), block_bytes=3000, crowded=2).orderBy("doc_id").collect()
+    assert [(r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got] == plain_removal(texts)
+
+
+def test_no_task_gets_a_frequent_passage_of_every_document(spark, monkeypatch):
+    # Made up for the test: one sentence within texts that are otherwise all different.
+    draw = random.Random(5)
+    own = ["".join(draw.choices("abcdefghijklmnop", k=160)) for _ in range(400)]
+    texts = [o[:80] + " This sentence of more than fifty bytes stands in every text. " + o[80:] for o in own]
+    largest, total = spark.sparkContext.accumulator(0, Largest()), spark.sparkContext.accumulator(0)
+    find = passages._find_copies
+
+    def watched(met):
+        size = sum(map(len, passages._unpack(met["texts"])))
+        largest.add(size)
+        total.add(size)
+        return find(met)
+
+    monkeypatch.setattr(passages, "_find_copies", watched)
+    got = passages.remove_repeated_passages(table(spark, texts), block_bytes=4000, crowded=20).orderBy("doc_id").collect()
+    assert [(r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got] == plain_removal(texts)
+    assert 0 < largest.value < total.value / 8
+
+
 def test_passages_of_equal_ids_and_missing_ids(spark):
     text = "0123456789" * 8
     rows = [(1, text, "x"), (1, text, "x"), (2, text, "x"), (None, text, "x")]
