@@ -22,7 +22,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.samples import sample
 from quarry.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -213,8 +212,8 @@ def _train(counts: dict[tuple[tuple[str, ...], tuple[int, ...]], int], steps: in
     return SpanClassifier(dict(zip(names, w.tolist(), strict=True)))
 
 
-def train_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_texts: int = 50_000) -> SpanClassifier:
-    """Learn from the spans of about ``max_texts`` texts (all, if there are fewer).
+def train_spans(docs: DataFrame, text_col: str = "text") -> SpanClassifier:
+    """Learn from the spans of all texts.
 
     Only counts of features and votes reach the driver; both take few values.
     Without any span the classifier adds nothing.
@@ -230,8 +229,8 @@ def train_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             rows = [(list(f), list(v), n) for (f, v), n in seen.items()]
             yield pd.DataFrame(rows, columns=["features", "votes", "n"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    seen = sample(texts, "id", max_texts).select("text").mapInPandas(count, "features array<string>, votes array<int>, n long")
+    texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
+    seen = texts.mapInPandas(count, "features array<string>, votes array<int>, n long")
     total = seen.groupBy("features", "votes").agg(F.sum("n").alias("n")).orderBy("features", "votes").collect()
     counts = {(tuple(r["features"]), tuple(r["votes"])): r["n"] for r in total}
     return _train(counts) if counts else SpanClassifier({"": 0.0})

@@ -83,6 +83,14 @@ def test_certain_spans_follow_the_patterns(spark):
     assert personal_data.train_spans(docs.limit(0)).find("no data") == ([], [])
 
 
+def test_rare_formats_of_a_large_table_are_learned(spark):
+    # Invented numbers: one text for each length, among many without any.
+    numbers = F.concat(F.lit("+"), F.substring(F.lit("234567892345678"), 1, (F.col("id") / 30_000).cast("int") + 9))
+    text = F.when(F.col("id") % 30_000 == 0, numbers).otherwise("none")
+    model = personal_data.train_spans(spark.range(210_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert {f"phone digits {n}" for n in range(9, 16)} <= set(model.weights)
+
+
 def test_check_digits():
     assert personal_data.luhn("4111111111111111") and not personal_data.luhn("4111111111111112")
 
