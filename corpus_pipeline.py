@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_texts
-from quarry.llm.mixing import document_groups, mix_to_targets
+from quarry.llm.mixing import TOPICS, document_groups, mix_to_targets
 from quarry.llm.personal_data import mask_personal_data, train_spans
 from quarry.llm.pretokens import tokenizer_file
 from quarry.llm.simhash import near_duplicates
@@ -21,6 +21,8 @@ from quarry.sources.tables import load_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 TOXIC_FROM = 0.3
+# Masking replaces the signs of contact data by these marks.
+MASKED_TOPICS = TOPICS | {"contact": (*TOPICS["contact"], "<email>", "<phone>")}
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +47,7 @@ def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample balanced over sources, languages and topics."""
-    return mix_to_targets(docs, document_groups()).select(*COLUMNS)
+    return mix_to_targets(docs, document_groups(MASKED_TOPICS)).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -113,9 +113,9 @@ def mix_to_targets(
     return tagged.join(chances, list(names)).where(draw < F.col("mix_probability")).select(*kept, *names, "mix_probability")
 
 
-def document_groups() -> dict[str, Column]:
+def document_groups(topics: Mapping[str, Sequence[str]] = TOPICS) -> dict[str, Column]:
     """The marginals of the ``documents`` table."""
-    return {"source": F.col("source"), "language": F.col("lang"), "topic": topic_of(F.col("text"))}
+    return {"source": F.col("source"), "language": F.col("lang"), "topic": topic_of(F.col("text"), topics)}
 
 
 def mix_to_targets_job(spark: SparkSession, folder: str) -> DataFrame:

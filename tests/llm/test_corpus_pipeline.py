@@ -5,6 +5,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from quarry.llm.mixing import topic_of
 from tests.helpers import data_dir
 
 
@@ -45,3 +46,23 @@ def test_stages_take_rows_with_nulls_and_empty_tables(spark, rows):
             assert ids == [0, 0, 1, 2, 3, 4][:rows]
         if name == "near_duplicates":  # texts without a word are alike
             assert ids == [0, 0, 1, 3, 4][:rows]
+
+
+def test_topics_are_the_same_after_masking(spark, monkeypatch):
+    # Invented texts and contact data.
+    texts = [
+        "Licensed under terms, ask a.b@example.org",
+        "write to a.b@example.org",
+        "call +1 (555) 555-0100 | today",
+        "a | b",
+        "plain words",
+    ]
+    rows = [(i, t, "en", "web", len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    masked = corpus_pipeline.mask_personal(spark, docs, "")
+    used = {}
+    monkeypatch.setattr(corpus_pipeline, "mix_to_targets", lambda d, groups: used.update(groups) or d)
+    corpus_pipeline.mix_sources(spark, masked, "")
+    before = docs.orderBy("doc_id").select(topic_of(docs["text"])).collect()
+    after = masked.orderBy("doc_id").select(used["topic"]).collect()
+    assert [r[0] for r in after] == [r[0] for r in before] == ["licence", "contact", "contact", "table", "prose"]
