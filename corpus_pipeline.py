@@ -32,11 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group. Rows
-    without an id are all kept, since nothing tells which of them to drop."""
-    first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")
-    later = near_duplicates(docs).where("doc_id IS NOT NULL").groupBy("doc_id").agg(first).where("NOT first")
-    return docs.join(later, "doc_id", "left_anti").select(*COLUMNS)
+    """One row of each near-duplicate group, that with the smallest id; rows
+    without an id come last. A stored number tells rows of equal id apart."""
+    rows, _ = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+    rank = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    found = near_duplicates(rows.select(rank.alias("rank"), "text"), "rank")
+    later = found.where("rank.row != component_id.row").select("rank.row")
+    return rows.join(later, "row", "left_anti").select(*COLUMNS)
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

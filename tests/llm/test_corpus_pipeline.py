@@ -45,7 +45,7 @@ def test_stages_take_rows_with_nulls_and_empty_tables(spark, rows):
         if name in ("toxicity", "personal_data", "encoding"):
             assert ids == [0, 0, 1, 2, 3, 4][:rows]
         if name == "near_duplicates":  # texts without a word are alike
-            assert ids == [0, 0, 1, 3, 4][:rows]
+            assert ids == [0, 1, 3, 4][:rows]
 
 
 def test_topics_are_the_same_after_masking(spark, monkeypatch):
@@ -66,3 +66,12 @@ def test_topics_are_the_same_after_masking(spark, monkeypatch):
     before = docs.orderBy("doc_id").select(topic_of(docs["text"])).collect()
     after = masked.orderBy("doc_id").select(used["topic"]).collect()
     assert [r[0] for r in after] == [r[0] for r in before] == ["licence", "contact", "contact", "table", "prose"]
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    # Made up for the test: copies with equal ids and without an id.
+    texts = [(None, "one text"), (None, "one text"), (7, "another text"), (7, "another text"), (None, "another text"), (8, "a third")]
+    rows = [(i, t, "en", "web", len(t)) for i, t in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == [(0, "one text"), (7, "another text"), (8, "a third")]
