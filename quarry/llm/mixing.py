@@ -25,6 +25,7 @@ TOPICS = {
 }
 OTHER_TOPIC = "prose"
 TEMPER = 0.7
+BYTES_PER_TOKEN = 4.0
 
 
 def topic_of(text: Column, topics: Mapping[str, Sequence[str]] = TOPICS, other: str = OTHER_TOPIC) -> Column:
@@ -34,9 +35,9 @@ def topic_of(text: Column, topics: Mapping[str, Sequence[str]] = TOPICS, other:
 
 
 def token_weight(text: Column) -> Column:
-    """Tokens of a text for weighting: its blanks and one more."""
-    blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
-    return (F.coalesce(blanks, F.lit(0)) + 1).cast("double")
+    """Tokens of a text for weighting: one for every four bytes of UTF-8, at least
+    one. Unlike blanks, bytes measure every script and layout."""
+    return F.greatest(F.octet_length(text) / F.lit(BYTES_PER_TOKEN), F.lit(1.0))
 
 
 def with_targets(

@@ -123,3 +123,10 @@ def test_raking_meets_the_targets_of_all_groups(spark):
     assert abs((got["mix_source"] == "big").mean() - 0.5) < 0.05
     assert abs((got["mix_language"] == "unknown").mean() - 0.5) < 0.05
     assert mixing.mix_to_targets(docs.limit(0), groups).count() == 0
+
+
+def test_texts_without_blanks_weigh_by_their_length(spark):
+    texts = ["one two three four", "one\ttwo\nthree\tfour", "石鸟房子" * 50, "", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    weights = [r[0] for r in docs.orderBy("doc_id").select(mixing.token_weight(F.col("text"))).collect()]
+    assert weights == [4.5, 4.5, 150.0, 1.0, 1.0]
