@@ -27,6 +27,14 @@ def test_toxic_words_are_learned_from_positive_and_unlabelled_texts(spark):
     assert toxicity.train_toxicity(docs.limit(0), docs).weights == {}
 
 
+def test_three_thousand_toxic_texts_are_all_learned_from(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(toxicity, "fit", lambda toxic, unlabelled, prior: seen.append(len(toxic)))
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a bird").alias("text"), F.lit(1).alias("toxic"))
+    toxicity.train_toxicity(docs, docs)
+    assert seen == [3000]
+
+
 def test_languages_by_words_then_by_character_pieces(spark):
     rows = [(i, t, lang) for lang in WORDS for i, t in enumerate(texts_of(lang, 40, lang))] + [(1, None, "en"), (2, "x", None)]
     model = language.train_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
