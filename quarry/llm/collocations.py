@@ -5,11 +5,13 @@ over the whole corpus, it reaches the same share of it in at least one shard of
 the texts. So each shard is mined completely at a support lowered in proportion
 to its words, the phrases found in any shard are united, and a second pass
 counts all of those exactly. Within a shard, longer phrases grow only from
-shorter ones that are frequent there.
+shorter ones that are frequent there. A phrase that could not reach the support
+even if it just missed the lowered one in every other shard is dropped at once.
 
-A shard is what one task reads, up to ``SHARD_WORDS`` words of a language. Once
-a shard has less than 1/support of a language's words, its own support is one
-and prunes nothing: raise the support or the shards with the corpus.
+Few large shards prune best, so small partitions are read together. A shard ends
+at ``SHARD_WORDS`` words of a language, which bounds a task's memory. Once that is
+less than 1/support of a language, every phrase of a shard is sent on to be
+counted: the result stays exact, but raise the support with such a corpus.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ from quarry.sources.tables import load_table
 SUPPORT = 100
 LONGEST = 5
 BEST = 2000
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 6_000_000
+SHARDS = 16
 # Pieces end at these characters; "." stands for all of them.
 ENDS = b".,;:!?\n\v\f\r"
 PLAIN = bytes.maketrans(ENDS + bytes(range(65, 91)), b"." * len(ENDS) + bytes(range(97, 123)))
@@ -81,8 +84,8 @@ class Shard:
         self.counts = np.bincount(self.ids, minlength=len(self.words))
         self.counts[0] = 0
 
-    def frequent(self, support: int, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Length, hashes and a place in the shard of all phrases that occur ``support`` times."""
+    def frequent(self, support: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Hashes and counts of all phrases that occur at least ``support`` times."""
         codes = np.where(self.counts[self.ids] >= support, self.ids, -1).astype(np.int64)
         at = np.flatnonzero(codes >= 0)
         hashes = self.hashes[self.ids]
@@ -100,10 +103,10 @@ class Shard:
             hashes[at] = _grown(hashes[at], self.raw[self.ids[at + length - 1]])
             places = at[first[kept]]
             at = at[kept[inverse]]
-            yield length, hashes[places], places
+            yield hashes[places], counts[kept]
 
-    def counted(self, members: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Hashes and exact counts of all phrases that the filter lets pass."""
+    def counted(self, members: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Length, hashes, exact counts and a place of all phrases that the filter lets pass."""
         known = self.ids > 0
         at = np.flatnonzero(known)
         hashes = self.hashes[self.ids]
@@ -115,7 +118,8 @@ class Shard:
             hashes[at] = grown[passed]
             known = np.zeros(len(self.ids), bool)
             known[at] = True
-            yield np.unique(grown[passed], return_counts=True)
+            found, first, counts = np.unique(grown[passed], return_index=True, return_counts=True)
+            yield length, found, counts, at[first]
 
 
 def _over_shards(
@@ -189,24 +193,31 @@ def frequent_phrases(
     # One number per language.
     sizes = {row["lang"]: row["a"] for row in totals.collect()}
 
-    def mined(lang: str, shard: Shard) -> Iterator[list[pa.Array]]:
-        lowered = -(-support * int(shard.counts.sum()) // max(sizes.get(lang, 1), 1))
-        for length, hashes, places in shard.frequent(max(lowered, 1), longest):
-            numbers = shard.ids[places[:, None] + np.arange(length)]
-            phrases = [b" ".join([shard.words[i] for i in row]).decode() for row in numbers.tolist()]
-            yield [pa.array(hashes.view(np.int64)), pa.array(phrases, pa.string())]
+    # A task holds up to twice as many words as a shard.
+    texts = texts.coalesce(max(SHARDS, -(-sum(sizes.values()) // (2 * shard_words))))
 
-    found = _over_shards(texts, mined, "lang string, hash long, phrase string", shard_words)
-    united, _ = materialize(found.distinct(), "candidate-phrases")
-    members = docs.sparkSession.sparkContext.broadcast(membership_filter(united, "hash"))
+    def mined(lang: str, shard: Shard) -> Iterator[list[pa.Array]]:
+        lowered = max(-(-support * int(shard.counts.sum()) // max(sizes.get(lang, 1), 1)), 1)
+        # How often a phrase that is not sent may occur here; without a hash, for all phrases.
+        yield [pa.array([None], pa.int64()), pa.array([0]), pa.array([lowered - 1])]
+        for hashes, counts in shard.frequent(lowered, longest):
+            yield [pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(np.full(len(counts), lowered - 1))]
+
+    found = _over_shards(texts, mined, "lang string, hash long, a long, missed long", shard_words)
+    united, _ = materialize(found.groupBy("lang", "hash").agg(F.sum("a").alias("a"), F.sum("missed").alias("missed")), "mined-phrases")
+    missed = united.where(F.col("hash").isNull()).select("lang", F.col("missed").alias("most"))
+    possible = united.where(F.col("hash").isNotNull()).join(F.broadcast(missed), "lang").where(F.col("a") + F.col("most") - F.col("missed") >= support)
+    members = docs.sparkSession.sparkContext.broadcast(membership_filter(possible, "hash"))
 
     def exact(lang: str, shard: Shard) -> Iterator[list[pa.Array]]:
-        for hashes, counts in shard.counted(members.value, longest):
-            yield [pa.array(hashes.view(np.int64)), pa.array(counts)]
+        for length, hashes, counts, places in shard.counted(members.value, longest):
+            numbers = shard.ids[places[:, None] + np.arange(length)]
+            phrases = [b" ".join([shard.words[i] for i in row]).decode() for row in numbers.tolist()]
+            yield [pa.array(hashes.view(np.int64)), pa.array(phrases, pa.string()), pa.array(counts)]
 
-    counts = _over_shards(texts, exact, "lang string, hash long, a long", shard_words)
-    frequent = counts.groupBy("lang", "hash").agg(F.sum("a").alias("a")).where(F.col("a") >= support)
-    phrases, _ = materialize(united.join(frequent, ["lang", "hash"]), "frequent-phrases")
+    counts = _over_shards(texts, exact, "lang string, hash long, phrase string, a long", shard_words)
+    frequent = counts.groupBy("lang", "hash", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= support)
+    phrases, _ = materialize(frequent, "frequent-phrases")
     return stored.where(F.col("a") >= support).unionByName(totals), phrases
 
 
