@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -287,24 +287,29 @@ def similar_sets(
     sets, _ = materialize(_set_rows(texts, order, words, percent), "run-sets")
 
     filled = sets.where("size > 0")
+    # Only runs that several sets have are worth more than their bare hashes.
+    runs = filled.select("node", F.explode("rarest").alias("run")).distinct()
+    everywhere = Window.partitionBy("run")
+    ends = [F.min("node").over(everywhere).alias("low"), F.max("node").over(everywhere).alias("high")]
+    met, _ = materialize(runs.select("run", "node", *ends).where("low != high").select("run", "node"), "shared-runs")
+    first = F.min_by(F.struct("size", "copy", "sketch"), "copy").alias("first")
+    members = filled.join(met.select("node").distinct(), "node").groupBy("node").agg(first)
+    known, _ = materialize(members.select("node", "first.*"), "crowd-sets")
+
     # Sets of fitting sizes are on the same level or on neighbouring ones.
     level = F.floor(F.log("size") / F.lit(math.log(100 / percent) * (1 + 1e-9))) if percent < 100 else F.col("size")
-    runs = filled.select("node", "size", level.alias("level"), F.explode("rarest").alias("run")).distinct()
-    meeting = F.explode(F.array([F.xxhash64("run", F.col("level") + i) for i in range(2)]))
-    spread = runs.select("node", "size", meeting.alias("run"))
-    # Runs that bring the same sets together count once.
+    meeting = F.explode(F.array([F.xxhash64("run", level + i) for i in range(2)]))
+    spread = met.join(known.select("node", "size"), "node").select("node", meeting.alias("crowd"))
+    # Crowds of the same sets count once.
     held = [F.count("*").alias("n"), F.min("node").alias("low"), F.bit_xor(F.xxhash64("node")).alias("mark")]
-    crowded = spread.groupBy("run").agg(*held).where("n > 1").groupBy("n", "low", "mark").agg(F.min("run").alias("run"))
-    crowds, _ = materialize(spread.join(crowded, "run").select(F.col("run").alias("crowd"), "n", "node", "size"), "crowds")
-    members = crowds.select("node").distinct()
-    first = F.min_by(F.struct("copy", "sketch"), "copy").alias("first")
-    known, _ = materialize(filled.join(members, "node").groupBy("node").agg(first).select("node", "first.*"), "crowd-sets")
+    crowded = spread.groupBy("crowd").agg(*held).where("n > 1").groupBy("n", "low", "mark").agg(F.min("crowd").alias("crowd"))
+    crowds, _ = materialize(spread.join(crowded.select("crowd", "n"), "crowd"), "crowds")
 
     def segments_of(nodes: DataFrame) -> DataFrame:
         wanted, _ = materialize(known.select("node", "copy").join(nodes, "node"), "wanted-sets")
         return materialize(_segments(texts, order, wanted, words), "segments")[0]
 
-    groups = _components(crowds.join(known.select("node", "sketch"), "node"), segments_of, percent)
+    groups = _components(crowds.join(known.drop("copy"), "node"), segments_of, percent)
 
     # Set -> component -> smallest id, aggregated before any join back.
     firsts = filled.groupBy("node").agg(F.min("id").alias("first"))
