@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.pgn import GAME_START, VALID_RESULTS, classify_result, tag_int, tag_value, white_score
 from quarry.functions.text import strip_cr
-from quarry.operators.sequence import assign_record_start
+from quarry.operators.sequence import assemble_records
 from quarry.plans.games import GAMES_SQL
 from quarry.sources.tables import load_table
 
@@ -20,8 +20,7 @@ COMMENT = r"\{([^}]*)\}"
 
 def _first_tag(name: str) -> Column:
     """The value of a game's first tag line of that name; NULL if it is empty."""
-    line = F.when(F.col("value").startswith(f'[{name} "'), F.col("line_no"))
-    return F.min_by(tag_value(F.col("value")), line)
+    return tag_value(F.get(F.filter("lines", lambda x: x["value"].startswith(f'[{name} "')), F.lit(0))["value"])
 
 
 def game_moves(lines: DataFrame) -> DataFrame:
@@ -33,12 +32,8 @@ def game_moves(lines: DataFrame) -> DataFrame:
     game without move text.
     """
     plain = lines.select("file_name", "line_no", strip_cr(F.col("value")).alias("value"))
-    cut = assign_record_start(plain, F.col("value").startswith(GAME_START), name="game_line")
-    games = cut.where(F.col("game_line").isNotNull()).groupBy("file_name", F.col("game_line").alias("line_no")).agg(
-        _first_tag("Result").alias("result"),
-        tag_int(_first_tag("PlyCount")).alias("ply_count"),
-        F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("lines"),
-    )
+    games = assemble_records(plain, F.col("value").startswith(GAME_START))
+    games = games.select("*", _first_tag("Result").alias("result"), tag_int(_first_tag("PlyCount")).alias("ply_count"))
 
     def first_line(wanted) -> Column:
         return F.array_min(F.transform(F.filter("lines", wanted), lambda x: x["line_no"]))
@@ -88,11 +83,11 @@ def opening_tree(games: DataFrame, depth: int = 10) -> DataFrame:
     score = white_score(classify_result(F.col("result")))
     openings = (
         games.select(F.slice("moves", 1, depth).alias("opening"), score.alias("score"))
-        .where(F.col("score").isNotNull() & (F.size("opening") > 0))
         .groupBy("opening")
-        .agg(F.count(F.lit(1)).alias("games"), F.sum("score").alias("score"))
+        .agg(F.count("score").alias("games"), F.sum("score").alias("score"))
+        .where(F.col("games") > 0)  # a filter before the grouping would parse the moves twice
     )
-    begun = openings.select("opening", "games", "score", F.explode(F.sequence(F.lit(1), F.size("opening"))).alias("plies"))
+    begun = openings.select("*", F.explode(F.sequence(F.lit(1), F.lit(depth))).alias("plies")).where(F.col("plies") <= F.size("opening"))
     line = F.array_join(F.slice("opening", F.lit(1), F.col("plies")), " ")
     counted = begun.groupBy(line.alias("line"), "plies").agg(F.sum("games").alias("games"), F.sum("score").alias("score"))
     return counted.select("line", "plies", "games", (F.col("score") / F.col("games")).alias("white_score"))

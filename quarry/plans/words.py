@@ -7,11 +7,15 @@ feed; case, punctuation and accents are kept and tokens compare exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import bound_string, tokens
+from quarry.operators.iteration import materialize
+from quarry.operators.joins import join
 from quarry.operators.ordering import top_k, with_position
+from quarry.session import fresh_dir
+from quarry.sources.export import report_lines, save_table, write_lines
 from quarry.sources.tables import load_table
 
 
@@ -72,6 +76,30 @@ def words_per_file(lines: DataFrame) -> DataFrame:
     )
 
 
+def letter_words(text: Column) -> Column:
+    """The maximal runs of letters of a text, in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0)), F.lower)
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """A search index: word, file_name, n (occurrences in the file) and the
+    ascending distinct numbers of its lines there.
+
+    A word is counted per line first, so a frequent word sends one row per line."""
+    words = lines.select("file_name", "line_no", F.explode(letter_words(F.col("value"))).alias("word"))
+    per_line = words.groupBy("word", "file_name", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "file_name").agg(F.sum("n").alias("n"), F.array_sort(F.collect_list("line_no")).alias("lines"))
+
+
+def word_families(lines: DataFrame) -> DataFrame:
+    """For every word, the other words that contain it: part, word, n, n being
+    the containing word's occurrences in the whole corpus."""
+    words = lines.select(F.explode(letter_words(F.col("value"))).alias("word"))
+    counts, _ = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "letter-words")
+    pairs = join(counts, counts.select(F.col("word").alias("part")), "word", "part", "like", strategy="pieces")
+    return pairs.where(F.col("part") != F.col("word")).select("part", "word", "n")
+
+
 def bounded_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", "line_no", bound_string(F.col("value")).alias("bounded"))
 
@@ -107,9 +135,6 @@ def tokenize_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count every token and write ``word<TAB>n`` report lines."""
-    from quarry.session import fresh_dir
-    from quarry.sources.export import report_lines, save_table, write_lines
-
     counts = save_table(word_count(_lines(spark, folder)), fresh_dir(spark, "word_count"))
     write_lines(report_lines(counts, ["word"], ["n"]), fresh_dir(spark, "word_count_report"))
     return counts
@@ -127,6 +152,15 @@ def file_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
     return file_keywords(_lines(spark, folder))
 
 
+def word_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the search index of the corpus and return the stored table."""
+    return save_table(word_index(_lines(spark, folder)), fresh_dir(spark, "word_index"))
+
+
+def word_families_job(spark: SparkSession, folder: str) -> DataFrame:
+    return word_families(_lines(spark, folder))
+
+
 def words_per_file_job(spark: SparkSession, folder: str) -> DataFrame:
     return words_per_file(_lines(spark, folder))
 
@@ -185,3 +219,15 @@ BOUND_STRING_SQL = r"""
 SELECT file_name, line_no, substr(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), 1, 128) AS bounded
 FROM corpus_lines
 """
+
+_LETTER_WORDS_SQL = r"SELECT file_name, line_no, lower(unnest(regexp_extract_all(value, '\p{L}+'))) AS word FROM corpus_lines"
+
+WORD_INDEX_SQL = f"""
+WITH w AS ({_LETTER_WORDS_SQL})
+SELECT word, file_name, count(*) AS n, list_sort(list(DISTINCT line_no)) AS lines FROM w GROUP BY ALL
+"""
+
+WORD_FAMILIES_SQL = f"""
+WITH w AS (SELECT word, count(*) AS n FROM ({_LETTER_WORDS_SQL}) GROUP BY word)
+SELECT p.word AS part, w.word, w.n FROM w JOIN w AS p ON p.word <> w.word AND contains(w.word, p.word)
+"""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.pgn import GAME_START
 from quarry.functions.text import strip_cr
+from quarry.sources.records import TextRecords
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -15,31 +18,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path).select(strip_cr(F.col("value")).alias("value"))
 
 
+def byte_count(setting: str) -> int:
+    """A size setting such as ``134217728b``, ``128MB`` or ``16m`` in bytes."""
+    digits = re.match(r"\d+", setting.strip())[0]
+    unit = setting.strip()[len(digits) :].strip().lower()[:1]
+    return int(digits) << {"": 0, "b": 0, "k": 10, "m": 20, "g": 30, "t": 40}[unit]
+
+
 def read_records(spark: SparkSession, path: str, start: str = GAME_START) -> DataFrame:
     """Multi-line records of the text files under ``path``, each beginning at a
     line that starts with ``start``.
 
-    Files are read with the record delimiter ``"\\n" + start``, so a large
-    file still splits into many tasks and Hadoop's reader finishes a record
-    that crosses a split. The delimiter is consumed: every record but a
-    file's first gets ``start`` back. A file's first chunk is text before its
-    first record (dropped) unless it begins with ``start``; its last chunk
-    keeps the file's final LF, which is removed. Each line loses one trailing
-    CR. Output: value, the record's lines joined by LF.
+    Each task reads its own byte range of a file and on to the end of its last
+    record (see :mod:`quarry.sources.records`), so large files split freely and
+    no text is shuffled. Ranges have at most ``spark.sql.files.maxPartitionBytes``.
+    Text before a file's first record is dropped. Each line loses one trailing CR
+    and the file its last LF. Output: value, the record's lines joined by LF.
     """
-    raw = spark.read.option("lineSep", "\n" + start).text(path).select(
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.struct(F.input_file_block_start().alias("b"), F.monotonically_increasing_id().alias("i")).alias("_at"),
-    )
-    # Position of each chunk: its split's start offset, then its order in the
-    # task. A file's first and last chunks are the least and greatest.
-    ends = raw.groupBy("_file").agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
-    marked = raw.join(ends, "_file")
-    first = F.col("_at") == F.col("_first")
-    last = F.col("_at") == F.col("_last")
-    v = F.col("value")
-    text = F.when(first, F.when(v.startswith(start), v)).otherwise(F.concat(F.lit(start), v))
-    text = F.when(last, F.regexp_replace(text, r"\n\z", "")).otherwise(text)
-    text = F.regexp_replace(text, r"\r(\n|\z)", "$1")
-    return marked.select(text.alias("value")).where(F.col("value").isNotNull())
+    spark.dataSource.register(TextRecords)
+    size = byte_count(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    options = {"start": start, "splitBytes": size, "tasks": spark.sparkContext.defaultParallelism}
+    return spark.read.format("text_records").options(**options).load(path)
