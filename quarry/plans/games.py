@@ -33,6 +33,8 @@ from quarry.functions.text import strip_cr
 from quarry.operators.ordering import top_k
 from quarry.operators.sequence import assign_record_start
 from quarry.operators.shares import share_within_group
+from quarry.session import fresh_dir
+from quarry.sources.export import save_table
 from quarry.sources.tables import load_table
 
 GAME_KEY = ["file_name", "line_no"]
@@ -462,6 +464,28 @@ def computer_games(games: DataFrame) -> DataFrame:
     return g.groupBy("pairing").agg(F.count(F.lit(1)).alias("games"), *_outcome_counts())
 
 
+def monthly_player_sketches(games: DataFrame) -> DataFrame:
+    """month (``YYYY-MM``) and ``players``, a sketch of bounded size (at most 16 KB) of who played in it."""
+    day = pgn_date(_tag(F.col("tags"), "Date"))
+    played = games.where(day.isNotNull()).select(F.date_format(day, "yyyy-MM").alias("month"), F.explode(F.array("white", "black")).alias("player"))
+    return played.groupBy("month").agg(F.hll_sketch_agg("player", F.lit(14)).alias("players"))
+
+
+def players_by_span(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct players of every span of months, from the monthly
+    sketches alone: from_month, to_month, players_est. The standard error is under 1 %."""
+    ends = sketches.select(F.col("month").alias("from_month")).join(sketches.select(F.col("month").alias("to_month")), F.expr("from_month <= to_month"))
+    spans = ends.join(sketches, F.col("month").between(F.col("from_month"), F.col("to_month")))
+    merged = spans.groupBy("from_month", "to_month").agg(F.hll_union_agg("players").alias("players"))
+    return merged.select("from_month", "to_month", F.hll_sketch_estimate("players").alias("players_est"))
+
+
+def players_by_span_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one sketch per month, then answer every span of months from the store."""
+    sketches = monthly_player_sketches(games_table(spark, folder, "White", "Black", "Date"))
+    return players_by_span(save_table(sketches, fresh_dir(spark, "monthly_players")))
+
+
 def approx_distinct_players(games: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per month, HyperLogLog++ estimate of distinct players (about 1% error)."""
     g = games.withColumn("month", game_month(games)).where(F.col("month").isNotNull())

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.pgn import classify_result, pgn_date, pgn_time_seconds, tag_int, white_score
+from quarry.operators.asof import asof_join
 from quarry.operators.iteration import materialize
 from quarry.plans.games import games_table
 from quarry.session import fresh_dir
@@ -394,6 +395,48 @@ VARIANCE_PER_MONTH = 1200.0  # what a month without games adds to a squared devi
 Q = math.log(10.0) / 400.0
 
 
+def _month() -> Column:
+    day = pgn_date(_tag("Date"))
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def rated_games(games: DataFrame) -> DataFrame:
+    """The games that the monthly list rates: dated, counted, with two different players."""
+    return played_games(games).where(F.col("outcome").isNotNull() & _month().isNotNull())
+
+
+def game_forecasts(games: DataFrame) -> DataFrame:
+    """Each rated game with both players' latest ratings from an earlier month and
+    the score they forecast for White beside the real one: file_name, line_no,
+    white_month, white_rating, black_month, black_rating, expected, score.
+
+    A player without an earlier rating has no month and the first rating."""
+    day = pgn_date(_tag("Date"))
+    keys = ["file_name", "line_no", "white", "black", F.date_format(day, "yyyy-MM").alias("month")]
+    found = rated_games(games).select(*keys, white_score(F.col("outcome")).alias("score"))
+    found, _ = materialize(found, "rated-games")
+    ratings, _ = materialize(monthly_ratings(games).select("player", "month", "rating"), "monthly-ratings")
+    ratings = ratings.withColumn("rated", F.col("month"))
+    for side in ("white", "black"):
+        asked = found.withColumnRenamed(side, "player")
+        found = asof_join(asked, ratings, "player", "month", f"{side}_latest").withColumnRenamed("player", side)
+    white, black = (F.coalesce(f"{side}_latest.rating", F.lit(FIRST_RATING)) for side in ("white", "black"))
+    return found.select(
+        "file_name",
+        "line_no",
+        F.col("white_latest.rated").alias("white_month"),
+        white.alias("white_rating"),
+        F.col("black_latest.rated").alias("black_month"),
+        black.alias("black_rating"),
+        (F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (black - white) / F.lit(400.0)))).alias("expected"),
+        "score",
+    )
+
+
+def game_forecasts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return game_forecasts(games_table(spark, folder, "White", "Black", "Result", "Date"))
+
+
 def monthly_ratings(games: DataFrame) -> DataFrame:
     """Each player's games, rating and deviation after every month they played:
     player, month (``YYYY-MM``), games, rating, deviation.
@@ -405,9 +448,7 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
     an invalid date, an uncounted result, a missing player or one player on
     both sides are left out.
     """
-    day = pgn_date(_tag("Date"))
-    counted = played_games(games).where(F.col("outcome").isNotNull() & day.isNotNull())
-    month = (F.year(day) * 12 + F.month(day) - 1).alias("month")
+    counted, month = rated_games(games), _month().alias("month")
     score = white_score(F.col("outcome"))
     white = F.struct(F.col("white").alias("player"), F.col("black").alias("other"), score.alias("score"))
     black = F.struct(F.col("black").alias("player"), F.col("white").alias("other"), (F.lit(1.0) - score).alias("score"))
