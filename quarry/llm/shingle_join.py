@@ -35,7 +35,7 @@ PERCENT = 90
 FREQUENT = 1 << 19
 RARE_PARTS, FREQUENT_PARTS = 8, 4
 COUNTED_RUNS = 1 << 21
-SKETCH_WORDS = 4
+SKETCH_WORDS = 16
 SMALL_CROWD = 8
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -132,7 +132,7 @@ def _copies(nodes: list[int], marks: np.ndarray) -> np.ndarray:
 
 def _set_rows(texts: DataFrame, order: Broadcast, words: int, percent: int) -> DataFrame:
     """(id, size, node, copy, sketch, rarest): a set's size and hash, a sketch
-    of 256 bits, each telling whether the set has an odd number of the runs that
+    of 1,024 bits, each telling whether the set has an odd number of the runs that
     belong to it, and the rarest runs, of which a set that overlaps enough has one. ``copy`` tells rows of one node apart."""
     kind = texts.schema["id"].dataType.simpleString()
 
@@ -142,7 +142,7 @@ def _set_rows(texts: DataFrame, order: Broadcast, words: int, percent: int) -> D
             for text in batch.column(2):
                 runs = run_hashes(text.as_py(), words)
                 places = order.value.places(runs)
-                counts = np.bincount((runs >> np.uint64(56)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+                counts = np.bincount((runs >> np.uint64(54)).astype(np.int64), minlength=64 * SKETCH_WORDS)
                 sketches.append(np.packbits((counts & 1).astype(np.uint8)).view(np.int64))
                 sizes.append(len(places))
                 nodes.append(xxhash.xxh64_intdigest(places.tobytes()))
@@ -211,7 +211,10 @@ def _may_overlap(percent: int) -> Column:
     total = F.col("size_a") + F.col("size_b")
     fits = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
     words = [F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_WORDS)]
-    return fits & (reduce(Column.__add__, words) * (100 + percent) <= total * (100 - percent))
+    # A quarter of the bits tells most short texts apart.
+    for part in (words[: SKETCH_WORDS // 4], words):
+        fits = fits & (reduce(Column.__add__, part) * (100 + percent) <= total * (100 - percent))
+    return fits
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
