@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,3 +43,17 @@ def may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         return (words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
     return reduce(np.logical_and, map(is_set, PROBES))
+
+
+def likely_members(rows: DataFrame, column: str, members: DataFrame, member: str) -> DataFrame:
+    """The rows whose 64-bit hash in ``column`` may be among those of ``members``.
+
+    No member is lost, and few other rows stay, so an exact join of what is left
+    shuffles little."""
+    words = rows.sparkSession.sparkContext.broadcast(membership_filter(members, member))
+
+    @F.pandas_udf("boolean")
+    def known(hashes: pd.Series) -> pd.Series:
+        return pd.Series(may_contain(words.value, hashes.to_numpy()))
+
+    return rows.where(known(column))

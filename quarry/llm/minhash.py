@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
+from quarry.llm.membership import likely_members
 from quarry.operators.iteration import materialize
 from quarry.sources.tables import load_table
 
@@ -341,11 +342,14 @@ def near_duplicates(
     banded = distinct.select("node", F.explode(bands).alias("group"))
     held = [F.count("*").alias("size"), F.min("node").alias("low"), F.bit_xor(F.xxhash64("node")).alias("mark")]
     buckets = banded.groupBy("group").agg(*held).where("size > 1").groupBy("size", "low", "mark").agg(F.min("group").alias("group"))
-    candidates = banded.join(buckets.select("group"), "group").join(distinct, "node").select("group", "node", "data")
+    buckets, _ = materialize(buckets.select("group"), "buckets")
+    shared = likely_members(banded, "group", buckets, "group").join(buckets, "group")
+    candidates = shared.join(distinct, "node").select("group", "node", "data")
     candidates, _ = materialize(candidates, "candidates")
     loose = connected_components(_links_within_groups(candidates, _alike_prints, similarity, part_bytes))
 
-    members = texts.join(loose, "node").groupBy("node").agg(
+    # Texts outside all loose groups stay in the scan.
+    members = likely_members(texts.select("node", "text"), "node", loose, "node").join(loose, "node").groupBy("node").agg(
         F.first("component").alias("group"), F.first("text").cast("binary").alias("data")
     )
     members, _ = materialize(members, "similar-texts")
