@@ -7,19 +7,19 @@ known, down to single letters.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.samples import drawn
 from quarry.sources.tables import load_table
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 LENGTHS = (5, 4, 3, 2, 1)
 UNKNOWN = "und"
 WORDS_KEPT = 200_000
@@ -130,9 +130,10 @@ def train_language(
     known = docs.select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
-    share = F.least(F.lit(1.0), F.lit(float(docs_per_language)) / F.col("rows"))
-    chosen = known.join(sizes, "lang").where(drawn("id", share)).select("lang", "text")
+    # At most one row in docs_per_language is such a large language, so their list is small.
+    large = known.groupBy("lang").agg(F.count("*").alias("rows")).where(F.col("rows") > docs_per_language)
+    share = F.coalesce(F.lit(float(docs_per_language)) / F.col("rows"), F.lit(1.0))
+    chosen = known.join(F.broadcast(large), "lang", "left").where(drawn("id", share)).select("lang", "text")
     units = chosen.mapInPandas(_count_units, "lang string, kind int, unit string, n long")
     total = units.groupBy("kind", "unit", "lang").agg(F.sum("n").alias("n"))
     kept = total.where((F.col("n") >= min_count) | (F.col("kind") == 1)).toPandas()
@@ -160,8 +161,9 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
             parts = (texts.iloc[i : i + 500].tolist() for i in range(0, len(texts), 500))
             yield pd.DataFrame([p for part in parts for p in scorer.predict(part)], columns=["lang", "score"])
 
-    found = docs.drop("lang_pred", "score").withColumn("prediction", predict(F.col(text_col)))
-    return found.select("*", F.col("prediction.lang").alias("lang_pred"), F.col("prediction.score")).drop("prediction")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score")]
+    found = docs.select(F.struct(*kept).alias("row"), predict(F.col(text_col)).alias("found"))
+    return found.select("row.*", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def predict_language_job(spark: SparkSession, folder: str) -> DataFrame:

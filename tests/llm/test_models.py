@@ -39,10 +39,19 @@ def test_languages_by_words_then_by_character_pieces(spark):
     rows = [(i, t, lang) for lang in WORDS for i, t in enumerate(texts_of(lang, 40, lang))] + [(1, None, "en"), (2, "x", None)]
     model = language.train_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     new = spark.createDataFrame(
-        [("the bird",), ("DAS haus",), ("vogelhaus",), ("12 !",), (None,), ("",)], "text string"
-    ).withColumn("score", F.lit("clashes"))
-    got = [(r["lang_pred"], r["score"] > 0.5) for r in language.predict_language(new, model).collect()]
-    assert got == [("en", True), ("de", True), ("de", True), ("und", False), ("und", False), ("und", False)]
+        [("the bird",), ("DAS haus",), ("vogelhaus",), ("12 !",), ("② ½ Ⅷ",), (None,), ("",)], "text string"
+    ).withColumns({"score": F.lit("clashes"), "prediction": F.lit("stays")})
+    found = language.predict_language(new, model).collect()
+    assert [(r["lang_pred"], r["score"] > 0.5) for r in found] == [("en", True), ("de", True), ("de", True)] + [("und", False)] * 4
+    assert {r["prediction"] for r in found} == {"stays"}
+
+
+def test_only_drawn_texts_of_large_languages_are_learned_from(spark):
+    rows = [(i, "the bird", "en") for i in range(2000)] + [(i, "das haus", "de") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language(docs, docs_per_language=100)
+    assert model.languages == ["de", "en"] and set(model.rows[0]) == {"the", "bird", "das", "haus"}
+    assert language.train_language(docs.limit(0)).languages == []
 
 
 # Invented addresses and numbers.
