@@ -27,6 +27,16 @@ def test_toxic_words_are_learned_from_positive_and_unlabelled_texts(spark):
     assert toxicity.train_toxicity(docs.limit(0), docs).weights == {}
 
 
+def test_all_unlabelled_texts_teach_in_parts(spark):
+    toxic = texts_of("en", 60, 2, ["grumbleword"])
+    rows = [(i, t) for i, t in enumerate(texts_of("en", 900, 1) + toxic)] + [(None, ""), (5, "a bird")]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    words = toxicity.pa.array([sorted(set(t.split())) for t in toxic])
+    whole, parts = (toxicity.fit(words, texts, 0.06, part_texts=n) for n in (8000, 200))
+    assert whole.score("a bird grumbleword") > 0.5 and parts.score("a bird grumbleword") > 0.5
+    assert max(whole.score("the bird"), parts.score("the bird")) < 0.3
+
+
 def test_three_thousand_toxic_texts_are_all_learned_from(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(toxicity, "fit", lambda toxic, unlabelled, prior: seen.append(len(toxic)))
