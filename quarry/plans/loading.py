@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import ASCII_DIGITS, UNICODE_DIGITS
+from quarry.operators.components import connected_components
+from quarry.operators.iteration import materialize
 from quarry.operators.joins import join
 from quarry.session import fresh_dir
 from quarry.sources.csv import declared_types, ingest, parse_lines, rejected_rows, typed_fields, typed_rows
@@ -86,6 +88,27 @@ def member_pairs_named_job(spark: SparkSession, folder: str) -> DataFrame:
     return member_pairs_named(loaded_table(spark, folder, "pairs"), loaded_table(spark, folder, "members"))
 
 
+def member_groups(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """member, group_id, members: the groups of members that pairs link, directly or through others.
+
+    A group is named by its smallest member. Pairs with an id that is no member link nothing."""
+    ids = members.select(F.col("c0").alias("member")).distinct()
+    links = pairs.select(F.col("c0").alias("a"), F.col("c1").alias("b")).where("a <> b").distinct()
+    for end in ("a", "b"):
+        links = links.join(ids.withColumnRenamed("member", end), end, "left_semi")
+    linked = connected_components(links).withColumnRenamed("node", "member")
+    placed, _ = materialize(
+        ids.join(linked, "member", "left").select("member", F.coalesce("component", "member").alias("group_id")), "groups"
+    )
+    sizes = placed.groupBy("group_id").agg(F.count(F.lit(1)).alias("members"))
+    return placed.join(sizes, "group_id").select("member", "group_id", "members")
+
+
+def member_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of linked members in the loaded ``members`` and ``pairs``."""
+    return member_groups(loaded_table(spark, folder, "members"), loaded_table(spark, folder, "pairs"))
+
+
 # --------------------------------------------------------------------------
 # DuckDB statements
 

@@ -20,6 +20,7 @@ from quarry.streaming.landing import (
     publish,
     read_batches,
     run_until_caught_up,
+    with_new_batches,
 )
 
 PGN_LINES_SCHEMA = T.StructType(
@@ -90,7 +91,8 @@ def outcome_counts_stream(
 
     run_until_caught_up(_start(landed_files(spark, landing, PGN_LINES_SCHEMA, files_per_batch), checkpoint, sink))
     totals = [F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS]
-    return publish(spark, table, read_batches(spark, changes).groupBy("month").agg(*totals))
+    merged = with_new_batches(spark, table, changes).groupBy("month").agg(*totals, F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+    return publish(spark, table, merged).drop(BATCH_COLUMN)
 
 
 # --------------------------------------------------------------------------
@@ -118,8 +120,10 @@ def word_count_stream(
         .start()
     )
     run_until_caught_up(query)
-    latest = read_batches(spark, changes).groupBy("word").agg(F.max_by("n", BATCH_COLUMN).alias("n"))
-    return publish(spark, table, latest)
+    latest = with_new_batches(spark, table, changes).groupBy("word").agg(
+        F.max_by("n", BATCH_COLUMN).alias("n"), F.max(BATCH_COLUMN).alias(BATCH_COLUMN)
+    )
+    return publish(spark, table, latest).drop(BATCH_COLUMN)
 
 
 # --------------------------------------------------------------------------

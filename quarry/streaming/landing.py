@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators.tables import create_table
 from quarry.session import fresh_dir
@@ -52,3 +53,16 @@ def publish(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
     """All batch outputs of a table, with their ``batch_id``."""
     return spark.read.parquet(table)
+
+
+def with_new_batches(spark: SparkSession, name: str, changes: str) -> DataFrame:
+    """The rows of the catalog table ``name`` and of the batches in ``changes`` that came after it.
+
+    The table keeps in ``batch_id`` the last batch that changed each row, so a run
+    merges only new batches, however many came before."""
+    batches = read_batches(spark, changes)
+    if not spark.catalog.tableExists(name):
+        return batches
+    merged = spark.table(name)
+    last = merged.agg(F.max(BATCH_COLUMN)).first()[0]
+    return merged.unionByName(batches.where(F.col(BATCH_COLUMN) > F.lit(-1 if last is None else last)))
