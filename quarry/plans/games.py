@@ -234,10 +234,9 @@ def pgn_rejects(games_with_stats: DataFrame) -> DataFrame:
     return found.where(F.col("reason").isNotNull())
 
 
-def master_games(lines: DataFrame) -> DataFrame:
-    """One typed row per valid game. Of several uploads with the same game
-    number the earliest stays (by file time, then file name, then line);
-    games without a number all stay."""
+def clean_games(lines: DataFrame) -> DataFrame:
+    """The columns of :func:`master_games`, and whether each side is marked as a
+    computer account (white_computer, black_computer)."""
     parsed = parse_games(lines, keep_tag_stats=True)
     elo = [tag_int(_tag(F.col("tags"), f"{side}Elo")).alias(f"{side.lower()}_elo") for side in ("White", "Black")]
     day, time = pgn_date(_tag(F.col("tags"), "Date")), _tag(F.col("tags"), "Time")
@@ -247,6 +246,7 @@ def master_games(lines: DataFrame) -> DataFrame:
     kept = parsed.where(reject_reason().isNull()).select(
         "file_name", "line_no", "game_no", "white", "black", "result", "ply_count", *elo,
         F.when(day.isNotNull(), played).alias("played"),
+        *[F.coalesce(_tag(F.col("tags"), f"{side}IsComp") == "Yes", F.lit(False)).alias(f"{side.lower()}_computer") for side in ("White", "Black")],
     )
     times = lines.groupBy("file_name").agg(F.min("file_mtime").alias("file_mtime"))
     columns = kept.columns
@@ -257,6 +257,37 @@ def master_games(lines: DataFrame) -> DataFrame:
     return ranked.agg(F.min_by(F.struct(*columns), order).alias("game")).select("game.*")
 
 
+def master_games(lines: DataFrame) -> DataFrame:
+    """One typed row per valid game. Of several uploads with the same game
+    number the earliest stays (by file time, then file name, then line);
+    games without a number all stay."""
+    return clean_games(lines).drop("white_computer", "black_computer")
+
+
+def player_directory(games: DataFrame) -> DataFrame:
+    """One entry per player of :func:`clean_games`: player, spellings, games, computer, elo.
+
+    Names that differ only in case are one player, listed under the spelling of
+    most games. A player is a computer if any game says so, and has the rating of
+    their latest dated game with one. Games are first summed per spelling, so a
+    player of very many games is no burden."""
+    sides = [
+        F.struct(F.col(side).alias("player"), F.col(f"{side}_computer").alias("computer"), "played", F.col(f"{side}_elo").alias("elo"))
+        for side in ("white", "black")
+    ]
+    rated = F.when(F.col("played").isNotNull() & F.col("elo").isNotNull(), F.struct("played", "elo"))
+    spelled = games.select(F.inline(F.array(*sides))).groupBy("player").agg(
+        F.count(F.lit(1)).alias("games"), F.bool_or("computer").alias("computer"), F.max(rated).alias("latest")
+    )
+    return spelled.groupBy(F.upper("player").alias("name")).agg(
+        F.min_by("player", F.struct(-F.col("games"), "player")).alias("player"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("games").alias("games"),
+        F.bool_or("computer").alias("computer"),
+        F.max("latest")["elo"].alias("elo"),
+    ).drop("name")
+
+
 def tag_coverage(lines: DataFrame) -> DataFrame:
     """Per tag name: games carrying it, games repeating it, share of all games."""
     v = F.col("value")
@@ -601,6 +632,11 @@ def master_games_job(spark: SparkSession, folder: str) -> DataFrame:
     return save_table(master_games(_lines(spark, folder)), _fresh(spark, "master_games"))
 
 
+def player_directory_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One entry per player of the archive's valid games."""
+    return player_directory(clean_games(_lines(spark, folder)))
+
+
 def games_per_month_job(spark: SparkSession, folder: str) -> DataFrame:
     return games_per_month(games_table(spark, folder, "Date", "Result"))
 
