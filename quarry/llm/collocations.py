@@ -8,10 +8,12 @@ counts all of those exactly. Within a shard, longer phrases grow only from
 shorter ones that are frequent there. A phrase that could not reach the support
 even if it just missed the lowered one in every other shard is dropped at once.
 
+Pairs of words are mined first. Longer phrases are then mined only where all
+their pairs may reach the support over the whole corpus, so few are sent on even
+in a large corpus, where the lowered support of a shard falls to one.
+
 Few large shards prune best, so small partitions are read together. A shard ends
-at ``SHARD_WORDS`` words of a language, which bounds a task's memory. Once that is
-less than 1/support of a language, every phrase of a shard is sent on to be
-counted: the result stays exact, but raise the support with such a corpus.
+at ``SHARD_WORDS`` words of a language, which bounds a task's memory.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +36,8 @@ SUPPORT = 100
 LONGEST = 5
 BEST = 2000
 SHARD_WORDS = 6_000_000
-SHARDS = 16
+SHARDS = 8
+PARTS = 8
 # Pieces end at these characters; "." stands for all of them.
 ENDS = b".,;:!?\n\v\f\r"
 PLAIN = bytes.maketrans(ENDS + bytes(range(65, 91)), b"." * len(ENDS) + bytes(range(97, 123)))
@@ -51,6 +55,11 @@ def _grown(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return _mix(hashes * FACTOR + words)
 
 
+def _pieces(places: np.ndarray) -> list[np.ndarray]:
+    """The places in pieces of at most about 2^19, to bound the memory of what is computed for each."""
+    return np.array_split(places, (len(places) >> 19) + 1)
+
+
 def phrase_hash(words: list[bytes]) -> int:
     """The hash of one phrase, the same as the shards compute for all at once."""
     out = np.zeros(1, np.uint64)
@@ -84,26 +93,34 @@ class Shard:
         self.counts = np.bincount(self.ids, minlength=len(self.words))
         self.counts[0] = 0
 
-    def frequent(self, support: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Hashes and counts of all phrases that occur at least ``support`` times."""
-        codes = np.where(self.counts[self.ids] >= support, self.ids, -1).astype(np.int64)
+    def frequent(self, support: int, longest: int, pairs: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Hashes and counts of all phrases that occur at least ``support`` times.
+
+        With ``pairs``, a filter of two-word phrases, only longer phrases that are
+        made of such pairs. Phrases are counted in parts, to bound the memory."""
+        codes = np.where(self.counts[self.ids] >= support, self.ids, -1).astype(np.int32)
         at = np.flatnonzero(codes >= 0)
         hashes = self.hashes[self.ids]
         for length in range(2, longest + 1):
             # Two frequent phrases that overlap in all but one word make a longer one.
             at = at[codes[at + 1] >= 0]
-            found, first, inverse, counts = np.unique(
-                (codes[at] << 32) | codes[at + 1], return_index=True, return_inverse=True, return_counts=True
-            )
-            if not len(found):
-                return
-            kept = counts >= support
-            codes = np.full(len(self.ids), -1)
-            codes[at] = np.where(kept, np.arange(len(found)), -1)[inverse]
-            hashes[at] = _grown(hashes[at], self.raw[self.ids[at + length - 1]])
-            places = at[first[kept]]
-            at = at[kept[inverse]]
-            yield hashes[places], counts[kept]
+            for some in _pieces(at):
+                hashes[some] = _grown(hashes[some], self.raw[self.ids[some + length - 1]])
+            if length == 2 and pairs is not None:
+                at = np.concatenate([some[may_contain(pairs, hashes[some])] for some in _pieces(at)])
+            numbers, used = np.full(len(self.ids), -1, np.int32), 0
+            for part in range(PARTS):
+                own = at[codes[at] % PARTS == part]
+                found, first, inverse, counts = np.unique(
+                    (codes[own].astype(np.int64) << 32) | codes[own + 1], return_index=True, return_inverse=True, return_counts=True
+                )
+                kept = counts >= support
+                numbers[own] = np.where(kept, used + np.cumsum(kept) - 1, -1)[inverse]
+                used += np.count_nonzero(kept)
+                if kept.any() and (length > 2 or pairs is None):
+                    yield hashes[own[first[kept]]], counts[kept]
+            codes = numbers
+            at = at[codes[at] >= 0]
 
     def counted(self, members: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Length, hashes, exact counts and a place of all phrases that the filter lets pass."""
@@ -112,13 +129,16 @@ class Shard:
         hashes = self.hashes[self.ids]
         for length in range(2, longest + 1):
             at = at[known[at + 1]]
-            grown = _grown(hashes[at], self.raw[self.ids[at + length - 1]])
-            passed = may_contain(members, grown)
-            at = at[passed]
-            hashes[at] = grown[passed]
+            passed = []
+            for some in _pieces(at):
+                grown = _grown(hashes[some], self.raw[self.ids[some + length - 1]])
+                hit = may_contain(members, grown)
+                hashes[some[hit]] = grown[hit]
+                passed.append(some[hit])
+            at = np.concatenate(passed)
             known = np.zeros(len(self.ids), bool)
             known[at] = True
-            found, first, counts = np.unique(grown[passed], return_index=True, return_counts=True)
+            found, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
             yield length, found, counts, at[first]
 
 
@@ -196,18 +216,26 @@ def frequent_phrases(
     # A task holds up to twice as many words as a shard.
     texts = texts.coalesce(max(SHARDS, -(-sum(sizes.values()) // (2 * shard_words))))
 
-    def mined(lang: str, shard: Shard) -> Iterator[list[pa.Array]]:
-        lowered = max(-(-support * int(shard.counts.sum()) // max(sizes.get(lang, 1), 1)), 1)
-        # How often a phrase that is not sent may occur here; without a hash, for all phrases.
-        yield [pa.array([None], pa.int64()), pa.array([0]), pa.array([lowered - 1])]
-        for hashes, counts in shard.frequent(lowered, longest):
-            yield [pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(np.full(len(counts), lowered - 1))]
-
-    found = _over_shards(texts, mined, "lang string, hash long, a long, missed long", shard_words)
-    united, _ = materialize(found.groupBy("lang", "hash").agg(F.sum("a").alias("a"), F.sum("missed").alias("missed")), "mined-phrases")
-    missed = united.where(F.col("hash").isNull()).select("lang", F.col("missed").alias("most"))
-    possible = united.where(F.col("hash").isNotNull()).join(F.broadcast(missed), "lang").where(F.col("a") + F.col("most") - F.col("missed") >= support)
-    members = docs.sparkSession.sparkContext.broadcast(membership_filter(possible, "hash"))
+    def possible(longest: int, pairs: Broadcast | None = None) -> DataFrame:
+        """Phrases that may reach the support: of two words, or longer ones made of ``pairs``."""
+
+        def mined(lang: str, shard: Shard) -> Iterator[list[pa.Array]]:
+            lowered = max(-(-support * int(shard.counts.sum()) // max(sizes.get(lang, 1), 1)), 1)
+            # How often a phrase that is not sent may occur here; without a hash, for all phrases.
+            yield [pa.array([None], pa.int64()), pa.array([0]), pa.array([lowered - 1])]
+            for hashes, counts in shard.frequent(lowered, longest, pairs and pairs.value):
+                yield [pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(np.full(len(counts), lowered - 1))]
+
+        found = _over_shards(texts, mined, "lang string, hash long, a long, missed long", shard_words)
+        united, _ = materialize(found.groupBy("lang", "hash").agg(F.sum("a").alias("a"), F.sum("missed").alias("missed")), "mined-phrases")
+        missed = united.where(F.col("hash").isNull()).select("lang", F.col("missed").alias("most"))
+        sent = united.where(F.col("hash").isNotNull()).join(F.broadcast(missed), "lang")
+        return sent.where(F.col("a") + F.col("most") - F.col("missed") >= support)
+
+    context = docs.sparkSession.sparkContext
+    pairs = possible(2)
+    longer = possible(longest, context.broadcast(membership_filter(pairs, "hash")))
+    members = context.broadcast(membership_filter(pairs.unionByName(longer), "hash"))
 
     def exact(lang: str, shard: Shard) -> Iterator[list[pa.Array]]:
         for length, hashes, counts, places in shard.counted(members.value, longest):
