@@ -12,8 +12,9 @@ Pairs of words are mined first. Longer phrases are then mined only where all
 their pairs may reach the support over the whole corpus, so few are sent on even
 in a large corpus, where the lowered support of a shard falls to one.
 
-Few large shards prune best, so small partitions are read together. A shard ends
-at ``SHARD_WORDS`` words of a language, which bounds a task's memory.
+Few large shards prune best, so small partitions are read together, about
+``SHARD_WORDS`` words a task. Only a task with half as many again ends a shard early,
+which bounds its memory: what then remains is a small shard, and prunes badly.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from quarry.sources.tables import load_table
 SUPPORT = 100
 LONGEST = 5
 BEST = 2000
-SHARD_WORDS = 6_000_000
+SHARD_WORDS = 12_000_000
 SHARDS = 8
 PARTS = 8
 # Pieces end at these characters; "." stands for all of them.
@@ -160,9 +161,7 @@ def _over_shards(
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 shards[lang].add(text.as_py())
-                if shards[lang].size >= shard_words:
-                    yield from flush(lang)
-                elif sum(s.size for s in shards.values()) >= 2 * shard_words:  # many languages in one task
+                if sum(s.size for s in shards.values()) >= 1.5 * shard_words:
                     yield from flush(max(shards, key=lambda x: shards[x].size))
         for lang in list(shards):
             yield from flush(lang)
@@ -213,8 +212,7 @@ def frequent_phrases(
     # One number per language.
     sizes = {row["lang"]: row["a"] for row in totals.collect()}
 
-    # A task holds up to twice as many words as a shard.
-    texts = texts.coalesce(max(SHARDS, -(-sum(sizes.values()) // (2 * shard_words))))
+    texts = texts.coalesce(max(SHARDS, -(-sum(sizes.values()) // shard_words)))
 
     def possible(longest: int, pairs: Broadcast | None = None) -> DataFrame:
         """Phrases that may reach the support: of two words, or longer ones made of ``pairs``."""
