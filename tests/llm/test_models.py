@@ -136,6 +136,27 @@ def test_neighbours_equal_brute_force_with_ties(spark):
     assert neighbours.top_inner_products(table.limit(0), F.lit(True), "id", "v").count() == 0
 
 
+def test_clustered_vectors_meet_few_others(spark):
+    """Twenty far-apart clusters: a query meets little more than its own, and of
+    rows with one id the least vector counts."""
+    draw = np.random.default_rng(3)
+    centre = np.eye(20, dtype=int)[np.arange(2000) % 20] * 1000
+    v = centre + draw.integers(-9, 10, (2000, 20))
+    rows = [(i, [float(x) for x in v[i]]) for i in range(2000)]
+    table = spark.createDataFrame([*rows, (7, [9999.0] * 20), rows[8], (None, rows[0][1]), (5000, None)], "id long, v array<double>")
+    is_query = F.col("id") % 2 == 0
+    found = neighbours.top_inner_products(table, is_query, "id", "v", k=3, max_pivots=64, block_rows=100).collect()
+    scores = v @ v.T
+    want = {(q, r + 1, i, int(scores[q, i])) for q in range(0, 2000, 2) for r, i in enumerate([i for i in np.lexsort((np.arange(2000), -scores[q])) if i != q][:3])}
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+
+    own = spark.createDataFrame([(*r, r[0] % 2 == 0) for r in rows], "id long, vector array<double>, query boolean")
+    seen = {"rows": 2000, "queries": 1000, "width": 20}
+    left, right = neighbours.matched_groups(own, seen, 3, 1000, 100)
+    # Without bounds, each of 1,000 queries would go to 20 blocks or more.
+    assert right.count() < 8000 and left.count() < 2000 * 10 * 0.6
+
+
 def test_raking_meets_the_targets_of_all_groups(spark):
     draw = random.Random(8)
     rows = [
