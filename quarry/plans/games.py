@@ -92,7 +92,10 @@ def parse_games(lines: DataFrame, keep_tag_stats: bool = False, names: Sequence[
     tags = F.map_from_arrays(
         F.transform(F.col("_first"), lambda x: x["name"]), F.transform(F.col("_first"), lambda x: F.coalesce(x["value"], F.lit("")))
     )
-    g = g.withColumn("tags", tags)
+    # Spark copies a column's expression into every later filter on it, here a sort of
+    # the game's tags for each tag; it doesn't copy what comes out of a generator.
+    once = F.struct(tags.alias("tags"), F.size("entries").alias("tag_lines"), F.size("_first").alias("distinct_tags"))
+    g = g.select("file_name", "line_no", F.inline(F.array(once)))
     out = [
         "file_name",
         "line_no",
@@ -104,7 +107,7 @@ def parse_games(lines: DataFrame, keep_tag_stats: bool = False, names: Sequence[
         "tags",
     ]
     if keep_tag_stats:
-        out += [F.size("entries").alias("tag_lines"), F.size("_first").alias("distinct_tags")]
+        out += ["tag_lines", "distinct_tags"]
     return g.select(*out)
 
 

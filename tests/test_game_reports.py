@@ -66,3 +66,15 @@ def test_percent_texts_follow_the_distribution(spark):
     shares = {r["ply_count"]: r["percent"] for r in games.ply_distribution_job(spark, data_dir()).collect()}
     texts = {r["ply_count"]: r["percent_text"] for r in games.format_ratio_job(spark, data_dir()).collect()}
     assert texts == {plies: short(share) + "%" for plies, share in shares.items()}
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda lines: games.pgn_rejects(games.parse_games(lines, keep_tag_stats=True)),
+    ],
+)
+def test_tags_of_a_game_are_sorted_once(spark, report):
+    lines = spark.createDataFrame([("f", None, 1, "[")], "file_name string, file_mtime timestamp, line_no bigint, value string")
+    plan = report(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") + plan.count("array_sort(") <= 1
