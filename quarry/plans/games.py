@@ -68,9 +68,9 @@ def game_entries(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     t = tagged_lines(lines, names)
     v = F.col("value")
     entry = F.when(is_tag_line(v), F.struct(tag_name(v).alias("name"), F.col("line_no").alias("pos"), tag_value(v).alias("value")))
-    return t.groupBy("file_name", F.col("game_line").alias("line_no")).agg(
-        F.array_sort(F.collect_list(entry)).alias("entries")
-    )
+    # The line number leads, as sorts tell numbers apart faster than file names.
+    games = t.groupBy(F.col("game_line").alias("line_no"), "file_name").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return games.select("file_name", "line_no", "entries")
 
 
 def _first_per_name(entries: Column) -> Column:

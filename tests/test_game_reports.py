@@ -72,6 +72,7 @@ def test_percent_texts_follow_the_distribution(spark):
     "report",
     [
         lambda lines: games.pgn_rejects(games.parse_games(lines, keep_tag_stats=True)),
+        games.master_games,
     ],
 )
 def test_tags_of_a_game_are_sorted_once(spark, report):
