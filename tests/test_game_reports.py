@@ -73,6 +73,7 @@ def test_percent_texts_follow_the_distribution(spark):
     [
         lambda lines: games.pgn_rejects(games.parse_games(lines, keep_tag_stats=True)),
         games.master_games,
+        lambda lines: games.player_directory(games.clean_games(lines)),
     ],
 )
 def test_tags_of_a_game_are_sorted_once(spark, report):
