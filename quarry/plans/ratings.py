@@ -7,6 +7,9 @@ only scalars (node count, dangling mass) reach the driver. The Elo replay
 runs in bounded time slices, one after another. The result model is a
 logistic regression on pre-game tags, stored and scored from its stored
 copy.
+
+The joins of each round ask for a merge join: a broadcast would pass through the
+driver anew in every round.
 """
 
 from __future__ import annotations
@@ -95,12 +98,12 @@ def pagerank(
     dangling_mass = m["dangling"] / n
     for _ in range(rounds):
         contrib = (
-            links.join(state.select(F.col("player").alias("src"), "rank"), "src")
+            links.join(state.select(F.col("player").alias("src"), "rank").hint("merge"), "src")
             .groupBy(F.col("dst").alias("player"))
             .agg(F.sum(F.col("rank") * F.col("frac")).alias("c"))
         )
         spread = base + damping * dangling_mass / n
-        new = state.select("player", "has_out").join(contrib, "player", "left").select(
+        new = state.select("player", "has_out").join(contrib.hint("merge"), "player", "left").select(
             "player",
             "has_out",
             (F.lit(spread) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("rank"),
@@ -182,8 +185,8 @@ def strength_fit(
         ti = theta.select(F.col("player").alias("i"), F.col("theta").alias("ti"))
         chance = F.col("ti") / (F.col("ti") + F.col("tj"))
         sums = (
-            pairs.join(tj, "j")
-            .join(ti, "i")
+            pairs.join(tj.hint("merge"), "j")
+            .join(ti.hint("merge"), "i")
             .groupBy(F.col("i").alias("player"))
             .agg(F.sum(F.col("n") * chance).alias("won"), F.sum(F.col("n") * chance * (1 - chance)).alias("slope"))
         )
@@ -191,7 +194,7 @@ def strength_fit(
         missing = F.col("score") + F.lit(half) - F.col("won") - F.lit(prior_games) * anchor
         step = missing / (F.col("slope") + F.lit(prior_games) * anchor * (1 - anchor))
         update = F.col("theta") * F.exp(F.lit(DAMPING) * F.greatest(F.lit(-1.5), F.least(F.lit(1.5), step)))
-        new = theta.join(sums, "player").select("player", "score", F.col("theta").alias("before"), update.alias("theta"))
+        new = theta.join(sums.hint("merge"), "player").select("player", "score", F.col("theta").alias("before"), update.alias("theta"))
         expected = F.col("theta") / (F.col("theta") + F.lit(1.0))
         theta, m = materialize(
             new,
