@@ -467,7 +467,7 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
     for now in months:
         played = stored.where(F.col("month") == now).drop("month")
         idle = F.lit(VARIANCE_PER_MONTH) * (F.lit(now) - F.col("last"))
-        before = played.select("player").distinct().join(values, "player", "left").select(
+        before = played.select("player").distinct().join(values.hint("merge"), "player", "left").select(
             "player",
             F.coalesce("rating", F.lit(FIRST_RATING)).alias("r"),
             F.coalesce(F.least(F.lit(FIRST_DEVIATION), F.sqrt(F.col("deviation") ** 2 + idle)), F.lit(FIRST_DEVIATION)).alias("d"),
@@ -476,8 +476,8 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
         g = F.lit(1.0) / F.sqrt(F.lit(1.0) + F.lit(3.0 * (Q / math.pi) ** 2) * F.col("d2") ** 2)
         expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), F.col("g") * (F.col("r2") - F.col("r")) / F.lit(400.0)))
         rated = (
-            played.join(others, "other")
-            .join(before, "player")
+            played.join(others.hint("merge"), "other")
+            .join(before.hint("merge"), "player")
             .withColumn("g", g)
             .withColumn("e", expected)
             .groupBy("player", "r", "d")
@@ -496,7 +496,7 @@ def monthly_ratings(games: DataFrame) -> DataFrame:
             F.sqrt(variance).alias("deviation"),
         )
         values, _ = materialize(
-            values.join(after.select("player"), "player", "left_anti").unionByName(after), f"ratings-{now}"
+            values.join(after.select("player").hint("merge"), "player", "left_anti").unionByName(after), f"ratings-{now}"
         )
         lists.append(values.where(F.col("last") == now))
     name = F.format_string("%04d-%02d", F.floor(F.col("last") / 12), F.col("last") % 12 + 1)
