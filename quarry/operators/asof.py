@@ -18,7 +18,8 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, time: str, name: str,
 
     Both tables are sorted by key and time into ranges, so a key with very many
     rows spreads over several. Each range finds its latest rows alone, and what a
-    key had last in earlier ranges, one row a range, is carried over."""
+    key had last in earlier ranges, one row a range, is carried over. No table is
+    broadcast, so nothing passes through the driver."""
     held = F.struct(*[c for c in right.columns if c not in (by, time)])
     asked = left.select(by, time).distinct().select("*", F.lit(None).cast(right.select(held).schema[0].dataType).alias("found"))
     offered = right.select(by, time, held.alias("found"))
@@ -30,9 +31,9 @@ def asof_join(left: DataFrame, right: DataFrame, by: str, time: str, name: str,
 
     within = Window.partitionBy(by, "range").orderBy(time, "turn", "found").rowsBetween(Window.unboundedPreceding, 0)
     last = stored.where(F.col("found").isNotNull()).groupBy(by, "range").agg(F.max(F.struct(time, "found")).alias("last"))
-    spans = stored.select(by, "range").distinct().join(last, [by, "range"], "left")
+    spans = stored.select(by, "range").distinct().join(last.hint("merge"), [by, "range"], "left")
     before = Window.partitionBy(by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = spans.select(by, "range", F.max("last").over(before)["found"].alias("carried"))
     latest = stored.withColumn("latest", F.last("found", ignorenulls=True).over(within)).where(F.col("turn") == F.lit(1) - later)
-    answers = latest.join(carried, [by, "range"]).select(by, time, F.coalesce("latest", "carried").alias(name))
-    return left.join(answers, [by, time], "left").select(*left.columns, name)
+    answers = latest.join(carried.hint("merge"), [by, "range"]).select(by, time, F.coalesce("latest", "carried").alias(name))
+    return left.join(answers.hint("merge"), [by, time], "left").select(*left.columns, name)

@@ -6,10 +6,12 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.iteration import materialize
 from quarry.plans import ratings
 from quarry.plans.games import games_table
 from tests.helpers import data_dir
@@ -270,3 +272,24 @@ def test_monthly_ratings_follow_the_rule_month_by_month(spark):
     for key, row in want.items():
         assert got[key] == pytest.approx(row, abs=1e-6)
     assert ratings.monthly_ratings(table.limit(0)).count() == 0
+
+
+def test_rounds_of_ratings_broadcast_nothing(spark, monkeypatch):
+    written = []
+
+    def keep(df, label, *rest, **named):
+        if label.startswith(("ratings-", "strength-theta", "asof-")):
+            written.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df, label, *rest, **named)
+
+    monkeypatch.setattr(ratings, "materialize", keep)
+    games = spark.createDataFrame(
+        [("f", i, white, black, "1-0", {"Date": day}) for i, (white, black, day) in enumerate([("a", "b", "2020.01.02"), ("b", "a", "2020.02.02")])],
+        "file_name string, line_no bigint, white string, black string, result string, tags map<string,string>",
+    )
+    ratings.monthly_ratings(games)
+    ratings.strength_fit(ratings.played_games(games))
+    assert len(written) > 2
+    assert all(len(re.findall(r"\bJoin ", plan)) == plan.count("rightHint=(strategy=merge)") > 0 for plan in written)
+    forecasts = ratings.game_forecasts(games)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in forecasts and "BroadcastHashJoin" not in forecasts
