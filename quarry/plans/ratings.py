@@ -15,9 +15,11 @@ driver anew in every round.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,38 +252,47 @@ def replay_games(games: DataFrame) -> DataFrame:
 
 
 def _replay_slice(start: float, k: float):
-    """Replay one time slice. Returns each touched player's count and rating
-    after the slice (``month`` NULL) and, per (player, month of play), the
-    count and rating after the player's last game of that month in the slice."""
-
-    def replay(games: pd.DataFrame, ratings: pd.DataFrame) -> pd.DataFrame:
-        games = games.sort_values(REPLAY_ORDER, kind="stable")
-        rating = dict(zip(ratings["player"], ratings["rating"]))
-        played = dict(zip(ratings["player"], ratings["games"]))
-        monthly: dict[tuple[str, str], tuple[int, float]] = {}
-        months = [str(d)[:7] for d in games["day"]]
-        for w, b, s, month in zip(games["white"], games["black"], games["s"], months):
-            rw = rating.get(w, start)
-            rb = rating.get(b, start)
-            ew = 1.0 / (1.0 + 10.0 ** ((rb - rw) / 400.0))
-            delta = k * (s - ew)
-            rating[w] = rw + delta
-            rating[b] = rb - delta
-            played[w] = played.get(w, 0) + 1
-            played[b] = played.get(b, 0) + 1
-            monthly[(w, month)] = (played[w], rating[w])
-            monthly[(b, month)] = (played[b], rating[b])
-        touched = sorted(set(games["white"]) | set(games["black"]))
-        keys = [(p, None) for p in touched] + sorted(monthly)
-        values = [(played[p], rating[p]) for p in touched] + [monthly[key] for key in sorted(monthly)]
-        return pd.DataFrame(
-            {
-                "player": pd.Series([key[0] for key in keys], dtype=object),
-                "month": pd.Series([key[1] for key in keys], dtype=object),
-                "games": pd.Series([v[0] for v in values], dtype="int64"),
-                "rating": pd.Series([v[1] for v in values], dtype="float64"),
-            }
-        )
+    """Replay one time slice, given as batches of rows in order: first the current
+    count and rating of its players (``black`` NULL), then its games.
+
+    Yields, per (player, month of play), the count and rating after the player's
+    last game of that month in the slice, and at the end each player's count and
+    rating after the slice (``month`` NULL). Only the players' values are held."""
+
+    def results(month: str | None, values: dict[str, tuple[int, float]]) -> Iterator[pa.RecordBatch]:
+        rows = iter(values.items())
+        while part := list(islice(rows, 10_000)):
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([player for player, _ in part], pa.string()),
+                    pa.array([month] * len(part), pa.string()),
+                    pa.array([games for _, (games, _) in part], pa.int64()),
+                    pa.array([rating for _, (_, rating) in part], pa.float64()),
+                ],
+                ["player", "month", "games", "rating"],
+            )
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest: dict[str, tuple[int, float]] = {}
+        monthly: dict[str, tuple[int, float]] = {}
+        now = None
+        for batch in batches:
+            columns = [batch.column(name).to_pylist() for name in ("white", "black", "s", "month", "games", "rating")]
+            for w, b, s, month, games, rating in zip(*columns):
+                if b is None:
+                    latest[w] = (games, rating)
+                    continue
+                if month != now:
+                    yield from results(now, monthly)
+                    now, monthly = month, {}
+                nw, rw = latest.get(w, (0, start))
+                nb, rb = latest.get(b, (0, start))
+                ew = 1.0 / (1.0 + 10.0 ** ((rb - rw) / 400.0))
+                delta = k * (s - ew)
+                latest[w] = monthly[w] = (nw + 1, rw + delta)
+                latest[b] = monthly[b] = (nb + 1, rb - delta)
+        yield from results(now, monthly)
+        yield from results(None, latest)
 
     return replay
 
@@ -312,9 +323,9 @@ def replay_ratings(
     is sequential in time. The games are range-partitioned on the ordering
     key into slices of about ``slice_games`` games; slices run one after the
     other, and each slice is replayed in one task together with the current
-    ratings of just the players it contains. No task ever holds more than
-    one slice, however many games there are or however many of them one
-    player has.
+    ratings of just the players it contains. Spark sorts the slice and hands
+    it over in batches, so Python holds one value per player of the slice,
+    however many games there are.
 
     Current ratings are a base table plus the outputs of the slices since it
     was last merged; every ``compact_every`` slices they are merged into a
@@ -346,10 +357,12 @@ def replay_ratings(
         known = base if s == merged_until else base.unionByName(finals_after(merged_until))
         part = sliced.where(F.col("slice") == s)
         players = part.select(F.explode(F.array("white", "black")).alias("player")).distinct()
-        current = _latest(known.join(players, "player", "left_semi")).withColumn("slice", F.lit(s))
-        part.groupBy("slice").cogroup(current.groupBy("slice")).applyInPandas(replay, SLICE_SCHEMA).write.mode(
-            "overwrite"
-        ).parquet(f"{outputs}/slice={s}")
+        current = _latest(known.join(players, "player", "left_semi")).withColumnRenamed("player", "white")
+        month = F.date_format("day", "yyyy-MM").alias("month")
+        rows = current.unionByName(part.select(*REPLAY_ORDER, "white", "black", "s", month), allowMissingColumns=True)
+        # Without a day, the current ratings come first.
+        in_order = rows.repartition(1).sortWithinPartitions(*REPLAY_ORDER)
+        in_order.mapInArrow(replay, SLICE_SCHEMA).write.mode("overwrite").parquet(f"{outputs}/slice={s}")
         if s + 1 - merged_until >= compact_every:
             base, _ = materialize(_latest(base.unionByName(finals_after(merged_until))), "replay-ratings")
             merged_until = s + 1

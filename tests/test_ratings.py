@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -274,6 +275,24 @@ def test_monthly_ratings_follow_the_rule_month_by_month(spark):
     assert ratings.monthly_ratings(table.limit(0)).count() == 0
 
 
+def test_a_replay_hands_out_a_month_before_it_reads_the_next_games():
+    names = ["white", "black", "s", "month", "games", "rating"]
+    rows = [("a", None, None, None, 3, 1600.0), ("a", "b", 1.0, "2020-01", None, None), ("b", "c", 0.5, "2020-02", None, None), ("c", "a", 0.0, "2020-03", None, None)]
+    read = []
+
+    def batches():
+        for row in rows:
+            read.append(row)
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row))], pa.schema(list(zip(names, [pa.string(), pa.string(), pa.float64(), pa.string(), pa.int64(), pa.float64()]))))
+
+    found = ratings._replay_slice(1500.0, 32.0)(batches())
+    first = next(found).to_pylist()
+    assert len(read) == 3
+    assert [(r["player"], r["month"], r["games"]) for r in first] == [("a", "2020-01", 4), ("b", "2020-01", 1)]
+    rest = [(r["player"], r["month"], r["games"]) for batch in found for r in batch.to_pylist()]
+    assert rest[-3:] == [("a", None, 5), ("b", None, 2), ("c", None, 2)]
+
+
 def test_rounds_of_ratings_broadcast_nothing(spark, monkeypatch):
     written = []
 
