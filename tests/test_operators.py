@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.ratios import format_ratio
 from quarry.functions.text import bound_string, tokens
+from quarry.operators import joins
 from quarry.operators.aggregates import aggregate
 from quarry.operators.joins import STRATEGIES, join, join_profile
 from quarry.operators.sequence import assign_record_start
@@ -209,3 +210,14 @@ def test_delete_from_a_table_with_a_column_named_location(spark, tmp_path):
     assert delete_rows(spark, "places_test", F.col("n") == 1).first()[0] == 1
     assert [tuple(r) for r in spark.table("places_test").collect()] == [(2, "y")]
     spark.sql("DROP TABLE places_test")
+
+
+@pytest.mark.parametrize("op", ["<", "<=", ">", ">="])
+def test_range_join_spreads_many_pairs_over_tasks(spark, monkeypatch, op):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 100)
+    left = spark.range(0, 200, 1, 1).selectExpr("id AS i", "id % 50 AS x")
+    right = spark.range(0, 100, 1, 1).selectExpr("id AS j", "id % 40 AS y")
+    found = join(left, right, "x", "y", op, "range").withColumn("task", F.spark_partition_id()).collect()
+    want = [(i, i % 50, j, j % 40) for i in range(200) for j in range(100) if _py_pred(op)(i % 50, j % 40)]
+    assert Counter(tuple(r)[:4] for r in found) == Counter(want)
+    assert len({r["task"] for r in found}) > 8
