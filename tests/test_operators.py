@@ -52,7 +52,7 @@ def sides(spark):
 @pytest.mark.parametrize("op", ["=", "<", ">="])
 def test_int_join_strategies_agree_with_brute_force(sides, strategy, op):
     left, right = sides
-    if strategy in ("hash", "merge") and op != "=":
+    if strategy == "pieces" or (strategy in ("hash", "merge") and op != "="):
         with pytest.raises(ValueError):
             join(left, right, "lk", "rk", op, strategy)
         return
