@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.samples import sample
+from quarry.llm.samples import sampled_texts
 from quarry.sources.tables import load_table
 
 WORD = re.compile(r"[^\W\d_]+")
@@ -168,7 +168,7 @@ def train_toxicity(
     texts = unlabelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
     if not prior:
         return fit(pa.array([]), texts, 0.0)
-    toxic = sample(known.where(F.col(toxic_col) == 1), id_col, max_toxic).select(words(text_col).alias("words"))
+    toxic = sampled_texts(known.where(F.col(toxic_col) == 1), id_col, max_toxic).select(words(text_col).alias("words"))
     return fit(toxic.toArrow()["words"], texts, prior)
 
 

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.llm import language, mixing, neighbours, personal_data, toxicity
+from quarry.llm.samples import sample, sampled_texts
 
 WORDS = {"en": "the house and with that bird stone".split(), "de": "das haus und mit dass vogel stein".split()}
 
@@ -45,6 +46,17 @@ def test_three_thousand_toxic_texts_are_all_learned_from(spark, monkeypatch):
     assert seen == [3000]
 
 
+def test_texts_are_drawn_before_the_join_with_their_labels(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("bird "), "id").alias("text"))
+    labels = spark.range(0, 400, 2).select(F.col("id").alias("doc_id"), (F.col("id") % 4 == 0).cast("int").alias("toxic"))
+    toxic = toxicity.labelled_texts(docs, labels, "toxic").where("toxic = 1")
+    drawn = sampled_texts(toxic, "doc_id", 20)
+    plan = drawn._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join Inner") < plan.index("Join LeftSemi")
+    rows = sorted(drawn.collect())
+    assert 0 < len(rows) < 50 and rows == sorted(sample(toxic, "doc_id", 20).collect())
+
+
 def test_languages_by_words_then_by_character_pieces(spark):
     rows = [(i, t, lang) for lang in WORDS for i, t in enumerate(texts_of(lang, 40, lang))] + [(1, None, "en"), (2, "x", None)]
     model = language.train_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
