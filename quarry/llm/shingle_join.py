@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.membership import may_contain, membership_filter
+from quarry.llm.membership import likely_members, may_contain, membership_filter
 from quarry.operators.components import connected_components
 from quarry.operators.iteration import materialize
 from quarry.sources.tables import load_table
@@ -195,9 +195,12 @@ def _segments(texts: DataFrame, order: Broadcast, wanted: DataFrame, words: int)
 
 
 def _overlapping(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets overlap enough, by the sums of what they share per fragment."""
-    first = segments.select(F.col("node").alias("a"), "fragment", F.col("runs").alias("runs_a"))
-    second = segments.select(F.col("node").alias("b"), "fragment", F.col("runs").alias("runs_b"))
+    """The pairs (a, b) whose sets overlap enough, by the sums of what they share per fragment.
+
+    Later pairs concern few sets, so each side first drops those that it can't need."""
+    pairs, _ = materialize(pairs, "compared-pairs")
+    first = likely_members(segments, "node", pairs, "a").select(F.col("node").alias("a"), "fragment", F.col("runs").alias("runs_a"))
+    second = likely_members(segments, "node", pairs, "b").select(F.col("node").alias("b"), "fragment", F.col("runs").alias("runs_b"))
     shared = F.size(F.array_intersect("runs_a", "runs_b")).alias("shared")
     partial = pairs.join(first, "a").join(second, ["b", "fragment"]).select("a", "b", "size_a", "size_b", shared)
     summed = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))

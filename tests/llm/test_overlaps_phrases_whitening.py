@@ -69,6 +69,20 @@ def test_similar_sets_of_repeated_and_missing_ids(spark):
     assert shingle_join.similar_sets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_only_sets_of_compared_pairs_are_moved(spark):
+    rows = [(node, part, [node + 1000 * i for i in range(20)]) for node in range(500) for part in range(2)]
+    rows += [(node, 2, [*range(-400, 0)]) for node in (3, 5, 8)]
+    segments = spark.createDataFrame(rows, "node long, fragment int, runs array<long>")
+    # The segments' nodes are hashes of sets, spread over all 64 bits.
+    segments = segments.withColumn("node", F.xxhash64("node"))
+    pairs = spark.createDataFrame([(3, 5, 440, 440), (5, 9, 440, 40)], "a long, b long, size_a long, size_b long")
+    pairs = pairs.withColumns({"a": F.xxhash64("a"), "b": F.xxhash64("b")})
+    found = shingle_join._overlapping(pairs, segments, 80)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") >= 2
+    assert [tuple(r) for r in found.collect()] == [tuple(r) for r in pairs.limit(1).select("a", "b").collect()]
+
+
 def plain_collocations(rows, support, best):
     counts, totals, out = defaultdict(Counter), Counter(), []
     for lang, text in rows:
