@@ -44,6 +44,24 @@ def _tag(tags: Column, name: str) -> Column:
     return F.nullif(F.try_element_at(tags, F.lit(name)), F.lit(""))
 
 
+def _computed_once(**columns: Column) -> Column:
+    """New columns, each computed once for a row.
+
+    Spark copies a column's expression into every later filter and column that uses
+    it, but not what comes out of a generator."""
+    return F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()])))
+
+
+def _looked_up(*names: str) -> Column:
+    """A column ``_NAME`` for each tag; a search through a game's tags costs more than most of what is done with one."""
+    return _computed_once(**{f"_{name}": F.try_element_at("tags", F.lit(name)) for name in names})
+
+
+def _filled(name: str) -> Column:
+    """The value of a looked-up tag; NULL if it is empty."""
+    return F.nullif(F.col(f"_{name}"), F.lit(""))
+
+
 def tagged_lines(lines: DataFrame, names: Sequence[str] = ()) -> DataFrame:
     """Tag and start lines with the start line of their game (``game_line``).
 
@@ -92,18 +110,16 @@ def parse_games(lines: DataFrame, keep_tag_stats: bool = False, names: Sequence[
     tags = F.map_from_arrays(
         F.transform(F.col("_first"), lambda x: x["name"]), F.transform(F.col("_first"), lambda x: F.coalesce(x["value"], F.lit("")))
     )
-    # Spark copies a column's expression into every later filter on it, here a sort of
-    # the game's tags for each tag; it doesn't copy what comes out of a generator.
-    once = F.struct(tags.alias("tags"), F.size("entries").alias("tag_lines"), F.size("_first").alias("distinct_tags"))
-    g = g.select("file_name", "line_no", F.inline(F.array(once)))
+    once = _computed_once(tags=tags, tag_lines=F.size("entries"), distinct_tags=F.size("_first"))
+    g = g.select("file_name", "line_no", once).select("*", _looked_up("GameId", "White", "Black", "Result", "PlyCount"))
     out = [
         "file_name",
         "line_no",
-        tag_int(_tag(F.col("tags"), "GameId"), 64).alias("game_no"),
-        _tag(F.col("tags"), "White").alias("white"),
-        _tag(F.col("tags"), "Black").alias("black"),
-        _tag(F.col("tags"), "Result").alias("result"),
-        tag_int(_tag(F.col("tags"), "PlyCount"), 32).alias("ply_count"),
+        tag_int(_filled("GameId"), 64).alias("game_no"),
+        _filled("White").alias("white"),
+        _filled("Black").alias("black"),
+        _filled("Result").alias("result"),
+        tag_int(_filled("PlyCount"), 32).alias("ply_count"),
         "tags",
     ]
     if keep_tag_stats:
@@ -241,15 +257,19 @@ def clean_games(lines: DataFrame) -> DataFrame:
     """The columns of :func:`master_games`, and whether each side is marked as a
     computer account (white_computer, black_computer)."""
     parsed = parse_games(lines, keep_tag_stats=True)
-    elo = [tag_int(_tag(F.col("tags"), f"{side}Elo")).alias(f"{side.lower()}_elo") for side in ("White", "Black")]
-    day, time = pgn_date(_tag(F.col("tags"), "Date")), _tag(F.col("tags"), "Time")
+    sides = ("White", "Black")
+    found = parsed.where(reject_reason().isNull()).select(
+        "*", _looked_up("Date", "Time", *[f"{side}{tag}" for side in sides for tag in ("Elo", "IsComp")])
+    )
+    day, time = pgn_date(_filled("Date")), _filled("Time")
     played = F.when(
         pgn_time_seconds(time).isNotNull(), F.to_timestamp_ntz(F.concat_ws(" ", day.cast("string"), time))
     )
-    kept = parsed.where(reject_reason().isNull()).select(
-        "file_name", "line_no", "game_no", "white", "black", "result", "ply_count", *elo,
+    kept = found.select(
+        "file_name", "line_no", "game_no", "white", "black", "result", "ply_count",
+        *[tag_int(_filled(f"{side}Elo")).alias(f"{side.lower()}_elo") for side in sides],
         F.when(day.isNotNull(), played).alias("played"),
-        *[F.coalesce(_tag(F.col("tags"), f"{side}IsComp") == "Yes", F.lit(False)).alias(f"{side.lower()}_computer") for side in ("White", "Black")],
+        *[F.coalesce(_filled(f"{side}IsComp") == "Yes", F.lit(False)).alias(f"{side.lower()}_computer") for side in sides],
     )
     times = lines.groupBy("file_name").agg(F.min("file_mtime").alias("file_mtime"))
     columns = kept.columns

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -80,3 +81,11 @@ def test_tags_of_a_game_are_sorted_once(spark, report):
     lines = spark.createDataFrame([("f", None, 1, "[")], "file_name string, file_mtime timestamp, line_no bigint, value string")
     plan = report(lines)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("sort_array(") + plan.count("array_sort(") <= 1
+
+
+def test_each_tag_of_a_game_is_looked_up_once(spark):
+    lines = spark.createDataFrame([("f", None, 1, "[")], "file_name string, file_mtime timestamp, line_no bigint, value string")
+    plan = games.player_directory(games.clean_games(lines))._jdf.queryExecution().optimizedPlan().toString()
+    names = ["GameId", "White", "Black", "Result", "PlyCount", "WhiteElo", "BlackElo", "Date", "Time", "WhiteIsComp", "BlackIsComp"]
+    lookups = re.findall(r"element_at\(tags#\d+, (\w+)", plan)
+    assert sorted(lookups) == sorted(names)
