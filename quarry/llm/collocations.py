@@ -38,7 +38,8 @@ LONGEST = 5
 BEST = 2000
 SHARD_WORDS = 12_000_000
 SHARDS = 8
-PARTS = 8
+PARTS = 16  # a power of two
+SLICE = 1 << 19
 # Pieces end at these characters; "." stands for all of them.
 ENDS = b".,;:!?\n\v\f\r"
 PLAIN = bytes.maketrans(ENDS + bytes(range(65, 91)), b"." * len(ENDS) + bytes(range(97, 123)))
@@ -56,11 +57,6 @@ def _grown(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return _mix(hashes * FACTOR + words)
 
 
-def _pieces(places: np.ndarray) -> list[np.ndarray]:
-    """The places in pieces of at most about 2^19, to bound the memory of what is computed for each."""
-    return np.array_split(places, (len(places) >> 19) + 1)
-
-
 def phrase_hash(words: list[bytes]) -> int:
     """The hash of one phrase, the same as the shards compute for all at once."""
     out = np.zeros(1, np.uint64)
@@ -89,29 +85,40 @@ class Shard:
         self.ids = np.concatenate([*self.parts, np.zeros(1, np.int32)])
         self.parts = []
         self.words = list(self.numbers)
-        self.hashes = _grown(np.zeros(1, np.uint64), np.array([xxhash.xxh64_intdigest(w) for w in self.words], np.uint64))
-        self.raw = np.array([xxhash.xxh64_intdigest(w) for w in self.words], np.uint64)
-        self.counts = np.bincount(self.ids, minlength=len(self.words))
+        self.numbers = {}
+        self.raw = np.fromiter(map(xxhash.xxh64_intdigest, self.words), np.uint64, len(self.words))
+        self.hashes = _grown(np.zeros(1, np.uint64), self.raw)
+        self.counts = np.zeros(len(self.words), np.int64)
+        for begin in range(0, len(self.ids), SLICE):
+            self.counts += np.bincount(self.ids[begin : begin + SLICE], minlength=len(self.words))
         self.counts[0] = 0
 
+    def phrase_hashes(self, places: np.ndarray, length: int) -> np.ndarray:
+        """Hashes of the phrases of ``length`` words that start at these places."""
+        out = self.hashes[self.ids[places]]
+        for i in range(1, length):
+            out = _grown(out, self.raw[self.ids[places + i]])
+        return out
+
     def frequent(self, support: int, longest: int, pairs: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Hashes and counts of all phrases that occur at least ``support`` times.
 
         With ``pairs``, a filter of two-word phrases, only longer phrases that are
-        made of such pairs. Phrases are counted in parts, to bound the memory."""
-        codes = np.where(self.counts[self.ids] >= support, self.ids, -1).astype(np.int32)
-        at = np.flatnonzero(codes >= 0)
-        hashes = self.hashes[self.ids]
+        made of such pairs. Two numbers a word are all that is held at once: phrases
+        are found and counted in parts, and hashed only if they are frequent."""
+        codes = np.where(self.counts >= support, np.arange(len(self.counts)), -1).astype(np.int32)[self.ids]
         for length in range(2, longest + 1):
-            # Two frequent phrases that overlap in all but one word make a longer one.
-            at = at[codes[at + 1] >= 0]
-            for some in _pieces(at):
-                hashes[some] = _grown(hashes[some], self.raw[self.ids[some + length - 1]])
-            if length == 2 and pairs is not None:
-                at = np.concatenate([some[may_contain(pairs, hashes[some])] for some in _pieces(at)])
             numbers, used = np.full(len(self.ids), -1, np.int32), 0
             for part in range(PARTS):
-                own = at[codes[at] % PARTS == part]
+                own = []
+                for begin in range(0, len(codes), SLICE):
+                    # Two frequent phrases that overlap in all but one word make a longer one.
+                    some = codes[begin : begin + SLICE + 1]
+                    starts = np.flatnonzero((some[:-1] & (PARTS - 1) == part) & (some[:-1] >= 0) & (some[1:] >= 0)) + begin
+                    if length == 2 and pairs is not None:
+                        starts = starts[may_contain(pairs, self.phrase_hashes(starts, length))]
+                    own.append(starts)
+                own = np.concatenate(own)
                 found, first, inverse, counts = np.unique(
                     (codes[own].astype(np.int64) << 32) | codes[own + 1], return_index=True, return_inverse=True, return_counts=True
                 )
@@ -119,28 +126,28 @@ class Shard:
                 numbers[own] = np.where(kept, used + np.cumsum(kept) - 1, -1)[inverse]
                 used += np.count_nonzero(kept)
                 if kept.any() and (length > 2 or pairs is None):
-                    yield hashes[own[first[kept]]], counts[kept]
+                    yield self.phrase_hashes(own[first[kept]], length), counts[kept]
             codes = numbers
-            at = at[codes[at] >= 0]
 
     def counted(self, members: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Length, hashes, exact counts and a place of all phrases that the filter lets pass."""
         known = self.ids > 0
-        at = np.flatnonzero(known)
-        hashes = self.hashes[self.ids]
         for length in range(2, longest + 1):
-            at = at[known[at + 1]]
-            passed = []
-            for some in _pieces(at):
-                grown = _grown(hashes[some], self.raw[self.ids[some + length - 1]])
+            places, hashes = [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+            for begin in range(0, len(known), SLICE):
+                some = known[begin : begin + SLICE + 1]
+                starts = np.flatnonzero(some[:-1] & some[1:]) + begin
+                grown = self.phrase_hashes(starts, length)
                 hit = may_contain(members, grown)
-                hashes[some[hit]] = grown[hit]
-                passed.append(some[hit])
-            at = np.concatenate(passed)
+                places.append(starts[hit].astype(np.int32))
+                hashes.append(grown[hit])
+            places, hashes = np.concatenate(places), np.concatenate(hashes)
             known = np.zeros(len(self.ids), bool)
-            known[at] = True
-            found, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
-            yield length, found, counts, at[first]
+            known[places] = True
+            for part in range(PARTS):
+                own = np.flatnonzero(hashes & np.uint64(PARTS - 1) == part)
+                found, first, counts = np.unique(hashes[own], return_index=True, return_counts=True)
+                yield length, found, counts, places[own[first]]
 
 
 def _over_shards(

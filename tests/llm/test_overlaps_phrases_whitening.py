@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -164,3 +165,20 @@ def test_whitening_without_variance_or_rows(spark):
 def test_whitening_deviations_are_exact_or_null():
     fitted = whitening.Whitening(1 << 30, [5, -7], np.eye(2), np.ones(2), np.ones(2), 0.0)
     assert fitted.deviations(np.array([[1, 0], [1 << 40, 0]])) == [((1 << 30) - 5) ** 2 + 49, None]
+
+
+def test_mining_phrases_takes_little_memory():
+    shard = collocations.Shard()
+    size = 1 << 22
+    for i in range(20_000):
+        shard.numbers[b"w%d" % i]
+    shard.parts.append((np.random.default_rng(0).random(size) ** 4 * 20_000).astype(np.int32))
+    shard.close()
+    pairs = np.full(1 << 20, (1 << 64) - 1, np.uint64)  # lets all phrases pass
+    for run in (shard.frequent(10, 5), shard.counted(pairs, 2)):
+        tracemalloc.start()
+        for _ in run:
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 24 * size
