@@ -194,18 +194,30 @@ def _segments(texts: DataFrame, order: Broadcast, wanted: DataFrame, words: int)
     return cut.join(wanted, "copy").dropDuplicates(["node", "fragment"]).select("node", "fragment", "runs")
 
 
+def _compared(pairs: DataFrame, segments: DataFrame) -> DataFrame:
+    """The pairs with the number of runs that both sets have (shared) and that one has (apart)
+    in the fragments where both have any. Sets of no pair are dropped before they are moved."""
+    first = likely_members(segments, "node", pairs, "a").select(F.col("node").alias("a"), "fragment", F.col("runs").alias("runs_a"))
+    second = likely_members(segments, "node", pairs, "b").select(F.col("node").alias("b"), "fragment", F.col("runs").alias("runs_b"))
+    shared = F.size(F.array_intersect("runs_a", "runs_b"))
+    counts = F.struct(shared.alias("shared"), (F.size("runs_a") + F.size("runs_b")).alias("runs"))
+    partial = pairs.join(first, "a").join(second, ["b", "fragment"]).select(*pairs.columns, counts.alias("in"))
+    apart = F.sum(F.col("in.runs") - 2 * F.col("in.shared")).alias("apart")
+    return partial.groupBy(*pairs.columns).agg(F.sum("in.shared").alias("shared"), apart)
+
+
 def _overlapping(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets overlap enough, by the sums of what they share per fragment.
 
-    Later pairs concern few sets, so each side first drops those that it can't need."""
+    Long sets meet at many runs by chance. A few fragments tell most such pairs apart, as
+    they alone differ in more runs than whole sets may; only the other pairs are compared as a whole."""
     pairs, _ = materialize(pairs, "compared-pairs")
-    first = likely_members(segments, "node", pairs, "a").select(F.col("node").alias("a"), "fragment", F.col("runs").alias("runs_a"))
-    second = likely_members(segments, "node", pairs, "b").select(F.col("node").alias("b"), "fragment", F.col("runs").alias("runs_b"))
-    shared = F.size(F.array_intersect("runs_a", "runs_b")).alias("shared")
-    partial = pairs.join(first, "a").join(second, ["b", "fragment"]).select("a", "b", "size_a", "size_b", shared)
-    summed = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
-    union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return summed.where(F.col("shared") * 100 >= union * percent).select("a", "b")
+    some = _compared(pairs, segments.where(F.col("fragment") % RARE_PARTS == 0)).select("a", "b", "apart")
+    total = F.col("size_a") + F.col("size_b")
+    possible = F.coalesce("apart", F.lit(0)) * (100 + percent) <= total * (100 - percent)
+    left, _ = materialize(pairs.join(some, ["a", "b"], "left").where(possible).select(*pairs.columns), "possible-pairs")
+    union = total - F.col("shared")
+    return _compared(left, segments).where(F.col("shared") * 100 >= union * percent).select("a", "b")
 
 
 def _may_overlap(percent: int) -> Column:

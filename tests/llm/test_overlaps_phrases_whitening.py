@@ -167,6 +167,25 @@ def test_whitening_deviations_are_exact_or_null():
     assert fitted.deviations(np.array([[1, 0], [1 << 40, 0]])) == [((1 << 30) - 5) ** 2 + 49, None]
 
 
+def test_pairs_that_few_fragments_tell_apart_are_not_compared_as_a_whole(spark, monkeypatch):
+    """Sets 1 and 2 share nine in ten runs, 3 shares few with either, and 4 has no run in the first fragments."""
+    compared = []
+    whole = shingle_join._compared
+    monkeypatch.setattr(shingle_join, "_compared", lambda pairs, parts: compared.append((pairs, parts)) or whole(pairs, parts))
+    parts = shingle_join.RARE_PARTS + shingle_join.FREQUENT_PARTS
+    sets = {1: range(100), 2: range(2, 100), 3: range(90, 190)}
+    rows = [(node, part, [part * 1000 + run for run in runs]) for node, runs in sets.items() for part in range(parts)]
+    rows += [(4, part, [part * 1000 + run for run in range(100)]) for part in (1, 2)]
+    segments = spark.createDataFrame(rows, "node long, fragment int, runs array<long>")
+    size = {node: sum(len(runs) for other, _, runs in rows if other == node) for node in (1, 2, 3, 4)}
+    pairs = [(a, b, size[a], size[b]) for a in size for b in size if a < b]
+    found = shingle_join._overlapping(spark.createDataFrame(pairs, "a long, b long, size_a long, size_b long"), segments, 90)
+    assert [tuple(row) for row in found.collect()] == [(1, 2)]
+    (_, few), (left, every) = compared
+    assert few.count() < every.count() / 3
+    assert {(row["a"], row["b"]) for row in left.collect()} == {(1, 2), (1, 4), (2, 4), (3, 4)}
+
+
 def test_mining_phrases_takes_little_memory():
     shard = collocations.Shard()
     size = 1 << 22
