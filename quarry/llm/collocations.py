@@ -1,20 +1,14 @@
 """Phrases whose words stand together more often than chance would have it.
 
-Frequent phrases are mined by partitioning. If a phrase reaches the support
-over the whole corpus, it reaches the same share of it in at least one shard of
-the texts. So each shard is mined completely at a support lowered in proportion
-to its words, the phrases found in any shard are united, and a second pass
-counts all of those exactly. Within a shard, longer phrases grow only from
-shorter ones that are frequent there. A phrase that could not reach the support
-even if it just missed the lowered one in every other shard is dropped at once.
-
-Pairs of words are mined first. Longer phrases are then mined only where all
-their pairs may reach the support over the whole corpus, so few are sent on even
-in a large corpus, where the lowered support of a shard falls to one.
-
-Few large shards prune best, so small partitions are read together, about
-``SHARD_WORDS`` words a task. Only a task with half as many again ends a shard early,
-which bounds its memory: what then remains is a small shard, and prunes badly.
+A phrase reaches the support only if all of its parts do. So words are counted
+first, then the pairs of frequent words, then longer phrases whose pairs are all
+frequent. Every such phrase is counted over the whole corpus, however rare it is in
+a shard of the texts, so for each length at most one row a word is sent. A last pass
+counts the phrases found once more, by language, and reads their words.
+
+A phrase is sent once for each shard that has it, so small partitions are read together,
+about ``SHARD_WORDS`` words a task. A task with half as many again ends a shard early,
+which bounds its memory.
 """
 
 from __future__ import annotations
@@ -221,25 +215,24 @@ def frequent_phrases(
 
     texts = texts.coalesce(max(SHARDS, -(-sum(sizes.values()) // shard_words)))
 
-    def possible(longest: int, pairs: Broadcast | None = None) -> DataFrame:
-        """Phrases that may reach the support: of two words, or longer ones made of ``pairs``."""
+    def reaching(longest: int, words: Broadcast | None = None, pairs: Broadcast | None = None) -> DataFrame:
+        """Hashes of phrases that may reach the support: pairs of ``words``, or longer ones made of ``pairs``."""
 
         def mined(lang: str, shard: Shard) -> Iterator[list[pa.Array]]:
-            lowered = max(-(-support * int(shard.counts.sum()) // max(sizes.get(lang, 1), 1)), 1)
-            # How often a phrase that is not sent may occur here; without a hash, for all phrases.
-            yield [pa.array([None], pa.int64()), pa.array([0]), pa.array([lowered - 1])]
-            for hashes, counts in shard.frequent(lowered, longest, pairs and pairs.value):
-                yield [pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(np.full(len(counts), lowered - 1))]
-
-        found = _over_shards(texts, mined, "lang string, hash long, a long, missed long", shard_words)
-        united, _ = materialize(found.groupBy("lang", "hash").agg(F.sum("a").alias("a"), F.sum("missed").alias("missed")), "mined-phrases")
-        missed = united.where(F.col("hash").isNull()).select("lang", F.col("missed").alias("most"))
-        sent = united.where(F.col("hash").isNotNull()).join(F.broadcast(missed), "lang")
-        return sent.where(F.col("a") + F.col("most") - F.col("missed") >= support)
+            if words:
+                shard.counts[~may_contain(words.value, shard.hashes)] = 0
+            for hashes, counts in shard.frequent(1, longest, pairs and pairs.value):
+                yield [pa.array(hashes.view(np.int64)), pa.array(counts)]
+
+        # The sum over all languages is at least that of each, and quicker to take. Most phrases
+        # are in one shard only, so they are not summed before they are dealt.
+        found = _over_shards(texts, mined, "lang string, hash long, a long", shard_words).select("hash", "a").repartition("hash")
+        return materialize(found.groupBy("hash").agg(F.sum("a").alias("a")).where(F.col("a") >= support), "mined-phrases")[0]
 
     context = docs.sparkSession.sparkContext
-    pairs = possible(2)
-    longer = possible(longest, context.broadcast(membership_filter(pairs, "hash")))
+    frequent_words = stored.where(F.col("a") >= support)
+    pairs = reaching(2, words=context.broadcast(membership_filter(frequent_words, "hash")))
+    longer = reaching(longest, pairs=context.broadcast(membership_filter(pairs, "hash")))
     members = context.broadcast(membership_filter(pairs.unionByName(longer), "hash"))
 
     def exact(lang: str, shard: Shard) -> Iterator[list[pa.Array]]:
@@ -251,7 +244,7 @@ def frequent_phrases(
     counts = _over_shards(texts, exact, "lang string, hash long, phrase string, a long", shard_words)
     frequent = counts.groupBy("lang", "hash", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= support)
     phrases, _ = materialize(frequent, "frequent-phrases")
-    return stored.where(F.col("a") >= support).unionByName(totals), phrases
+    return frequent_words.unionByName(totals), phrases
 
 
 def collocations(

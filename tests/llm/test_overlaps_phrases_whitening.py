@@ -201,3 +201,21 @@ def test_mining_phrases_takes_little_memory():
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         assert peak < 24 * size
+
+
+def test_mining_phrases_sends_rows_in_proportion_to_the_texts(spark, monkeypatch):
+    """Ten times the texts bring rare pairs of words nearer to the support, but none reaches it."""
+    tables = []
+    over_shards = collocations._over_shards
+    monkeypatch.setattr(collocations, "_over_shards", lambda *args: tables.append(over_shards(*args)) or tables[-1])
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(100)]
+    sent = []
+    for parts in (1, 10):
+        rows = [("en", " ".join(draw.choices(words, k=1000))) for _ in range(20 * parts)]
+        docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, parts), "lang string, text string")
+        tables.clear()
+        _, phrases = collocations.frequent_phrases(docs, "lang", "text", 60, 5, 20_000)
+        assert phrases.count() == 0
+        sent.append(sum(table.count() for table in tables[1:-1]))  # without the words and the exact counts
+    assert 0 < sent[1] <= 11 * sent[0]
